@@ -1,0 +1,97 @@
+"""Joins that stay balanced when one key is very hot.
+
+The claims data has hot keys by construction: a long-running claim holds a
+tenth of all payments, a group customer and its policy a few percent of all
+claims, a provider network a twelfth of the documents. A plain shuffle join
+sends every row of such a key to one task.
+
+``hot_keys`` finds the heavy hitters of a key column in one pass with a
+bounded-memory frequent-items sketch (``approx_top_k``). At most ``k`` keys
+come back, each holding at least ``fraction`` of the rows, so the list has a
+proven size bound, and each key gets a number of salt buckets proportional
+to its share of the rows.
+
+``salted_join`` then joins on (key, salt): rows of a hot key on the many
+side are spread over that key's buckets by a deterministic hash of the row
+(so a recomputed task routes every row the same way), and the matching rows
+of the other side are replicated once per bucket. The replication is bounded
+by the total number of buckets, which never exceeds the shuffle partition
+count. Keys that are not hot keep a single bucket, so the plan is one join,
+and the result is exactly that of the plain join.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_FRACTION = 0.01
+DEFAULT_TOP_K = 64
+MAX_BUCKETS_PER_KEY = 4096
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except Exception:
+        return 200
+
+
+def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION,
+             k: int = DEFAULT_TOP_K, partitions: int | None = None) -> dict:
+    """Salt bucket counts for the non-null values of ``key`` holding at least
+    ``fraction`` of the rows: ``{value: buckets}``, at most ``k`` entries.
+
+    A key holding share ``s`` of the rows gets about ``s x partitions``
+    buckets (at least 2), so its rows spread over that many tasks. Runs one
+    aggregation job over ``df``; pass a cheap upstream projection of the key
+    (for example the raw column, canonicalised) to keep it light.
+    """
+    k = max(1, min(int(k), int(1 / fraction) + 1))
+    parts = partitions or shuffle_partitions(df.sparkSession)
+    row = df.select(F.col(key).alias("_k")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(_k, {k}, {max(10 * k, 1000)})").alias("top"),
+    ).first()
+    if row is None or not row["n"]:
+        return {}
+    n = row["n"]
+    out = {}
+    for t in row["top"]:
+        if t["item"] is None or t["count"] < max(1.0, fraction * n):
+            continue
+        out[t["item"]] = int(min(MAX_BUCKETS_PER_KEY, max(2, math.ceil(t["count"] / n * parts))))
+    return out
+
+
+def _bucket_counts(key: Column, hot: Mapping) -> Column:
+    pairs = []
+    for value, buckets in hot.items():
+        pairs += [F.lit(value), F.lit(int(buckets))]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), key), F.lit(1))
+
+
+def salted_join(many: DataFrame, other: DataFrame, key: str, how: str = "inner",
+                hot: Mapping | None = None, salt_by: Sequence[str] | None = None) -> DataFrame:
+    """``many.join(other, key, how)`` with the rows of hot keys spread over buckets.
+
+    ``many`` is the side that may hold very many rows per key; ``other``
+    should hold few (typically one). ``how`` is 'inner' or 'left' (rows of
+    ``many`` kept). ``salt_by`` names the columns hashed to pick a row's
+    bucket (default: all columns of ``many``). With no hot keys this is the
+    plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    if not hot:
+        return many.join(other, key, how)
+    k = F.col(key)
+    buckets = _bucket_counts(k, hot)
+    cols = list(salt_by) if salt_by else many.columns
+    salted_many = many.withColumn("_salt", F.pmod(F.xxhash64(*cols), buckets.cast("bigint")))
+    salted_other = other.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), (buckets - 1).cast("bigint"))))
+    return salted_many.join(salted_other, [key, "_salt"], how).drop("_salt")
