@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.plans import load, reports
+from claimflow.plans import analytics, audits, load, reports
 from claimflow.plans.tables import ClaimsTables
 from claimflow.sources import feeds
 
@@ -79,3 +79,139 @@ def premium_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 def premium_ranges(spark: SparkSession, root: str) -> DataFrame:
     return reports.premium_ranges(_tables(spark, root))
+
+
+# ---------------------------------------------------------------- audits of the raw feeds
+
+def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: feeds.read_feed(spark, root, name) for name in feeds.FEED_COLUMNS}
+
+
+def date_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.date_parse_audit(_raw(spark, root))
+
+
+def region_value_mapping(spark: SparkSession, root: str) -> DataFrame:
+    return audits.region_value_mapping(_raw(spark, root))
+
+
+def payment_status_mapping(spark: SparkSession, root: str) -> DataFrame:
+    return audits.payment_status_mapping(_raw(spark, root))
+
+
+def gender_value_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.gender_value_audit(_raw(spark, root))
+
+
+def key_format_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.key_format_audit(_raw(spark, root))
+
+
+def raw_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    return audits.raw_field_profile(_raw(spark, root))
+
+
+def quarantine_rejected_records(spark: SparkSession, root: str) -> DataFrame:
+    return audits.quarantine_rejected_records(_raw(spark, root))
+
+
+def document_field_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.document_field_audit(_raw(spark, root))
+
+
+def conflicting_key_versions(spark: SparkSession, root: str) -> DataFrame:
+    return audits.conflicting_key_versions(_raw(spark, root))
+
+
+# ---------------------------------------------------------------- further reports and load variants
+
+def claim_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.claim_payment_reconciliation(_tables(spark, root))
+
+
+def monthly_claims_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_claims_trend(_tables(spark, root))
+
+
+def policy_loss_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.policy_loss_ratio(_tables(spark, root))
+
+
+def procedure_code_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.procedure_code_frequency(_tables(spark, root))
+
+
+def diagnosis_mismatch_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.diagnosis_mismatch_summary(_tables(spark, root))
+
+
+def provider_claim_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.provider_claim_profile(_tables(spark, root))
+
+
+def top_discrepancy_claims(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_discrepancy_claims(_tables(spark, root))
+
+
+def open_claims_aging(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.open_claims_aging(_tables(spark, root))
+
+
+def claims_outside_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.claims_outside_coverage(_tables(spark, root))
+
+
+def customer_policy_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_policy_mismatch(_tables(spark, root))
+
+
+def repeat_claim_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeat_claim_intervals(_tables(spark, root))
+
+
+def payment_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.payment_status_history(_tables(spark, root))
+
+
+def claim_settlement_times(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.claim_settlement_times(_tables(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_arrival_report(_tables(spark, root))
+
+
+def claims_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.claims_as_of(feeds.read_claim_records(spark, root))
+
+
+def merge_late_claim_files(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.merge_late_claim_files(feeds.read_claim_records(spark, root))
+
+
+def null_orphan_payment_claims(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.null_orphan_payment_claims(_tables(spark, root))
+
+
+def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.orphan_key_report(_tables(spark, root))
+
+
+def approx_distinct_customers_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_customers_by_region(_tables(spark, root))
+
+
+def approx_premium_quartile_cuts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_premium_quartile_cuts(_tables(spark, root))
+
+
+def approx_processing_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_processing_time_quantiles(_tables(spark, root))
+
+
+def approx_top_providers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_top_providers(_tables(spark, root))
+
+
+def sampled_claim_audit(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sampled_claim_audit(_tables(spark, root))
