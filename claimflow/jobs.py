@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.plans import analytics, audits, load, reports
+from claimflow.plans import analytics, audits, etl, load, reports
 from claimflow.plans.tables import ClaimsTables
 from claimflow.sources import feeds
 
@@ -215,3 +215,13 @@ def approx_top_providers(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_claim_audit(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sampled_claim_audit(_tables(spark, root))
+
+
+# ---------------------------------------------------------------- stored load
+
+def claims_etl(spark: SparkSession, root: str) -> DataFrame:
+    return etl.claims_etl(spark, root, runs=1)
+
+
+def claims_etl_rerun(spark: SparkSession, root: str) -> DataFrame:
+    return etl.claims_etl(spark, root, runs=2)
