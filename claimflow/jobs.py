@@ -225,3 +225,11 @@ def claims_etl(spark: SparkSession, root: str) -> DataFrame:
 
 def claims_etl_rerun(spark: SparkSession, root: str) -> DataFrame:
     return etl.claims_etl(spark, root, runs=2)
+
+
+def claims_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return etl.claims_reports_refresh(spark, root)
+
+
+def duplicate_claim_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.duplicate_claim_candidates(_tables(spark, root))

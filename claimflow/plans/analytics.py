@@ -152,6 +152,31 @@ def open_claims_aging(t: ClaimsTables, as_of: dt.date = dt.date(2025, 1, 1)) ->
                        F.coalesce("pending_payments", F.lit(0).cast("bigint")).alias("pending_payments"))
 
 
+def duplicate_claim_candidates(t: ClaimsTables, window_days: int = 30) -> DataFrame:
+    """Pairs of claims of one customer, type and amount at most ``window_days`` apart.
+
+    Claims are keyed by (customer, type, amount, date bucket of
+    ``window_days`` days); two claims within the window sit in the same or
+    adjacent buckets, so each claim meets only its bucket and the next one
+    rather than every claim of the customer. The earlier claim of a pair
+    (by date, then id) is the left side, so each pair is found once.
+    """
+    keys = ["customer_id", "claim_type", "claim_amount"]
+    c = (reports.claims(t).select("claim_id", "claim_date", *keys)
+         .filter(F.col("customer_id").isNotNull() & F.col("claim_type").isNotNull()
+                 & F.col("claim_amount").isNotNull() & F.col("claim_date").isNotNull())
+         .withColumn("_b", F.floor(F.unix_date("claim_date") / F.lit(window_days))))
+    left = c.select(*keys, "_b", F.col("claim_id").alias("_ida"), F.col("claim_date").alias("_da"))
+    right = c.select(*keys, F.explode(F.array(F.col("_b"), F.col("_b") - 1)).alias("_b"),
+                     F.col("claim_id").alias("_idb"), F.col("claim_date").alias("_db"))
+    pairs = left.join(right, keys + ["_b"]).filter(
+        ((F.col("_da") < F.col("_db")) | ((F.col("_da") == F.col("_db")) & (F.col("_ida") < F.col("_idb"))))
+        & (F.datediff("_db", "_da") <= window_days))
+    return pairs.select(F.least("_ida", "_idb").alias("claim_id_a"), F.greatest("_ida", "_idb").alias("claim_id_b"),
+                        "customer_id", "claim_type", "claim_amount",
+                        F.abs(F.datediff("_db", "_da")).alias("days_apart"))
+
+
 def claims_outside_coverage(t: ClaimsTables) -> DataFrame:
     c, s, e = F.col("claim_date"), F.col("policy_start_date"), F.col("policy_end_date")
     rows = reports.claims(t).filter(c.isNotNull() & s.isNotNull() & e.isNotNull() & ((c < s) | (c > e)))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators.latest import upsert_latest
-from claimflow.plans import load
+from claimflow.plans import load, reports
 from claimflow.plans.audits import quarantine_rejected_records
 from claimflow.plans.load import DOCUMENT_ORDER
+from claimflow.plans.tables import ClaimsTables
 from claimflow.sources import feeds
 from claimflow.store import TableStore
 
@@ -66,3 +67,28 @@ def claims_etl(spark: SparkSession, root: str, runs: int = 1) -> DataFrame:
     for _ in range(runs):
         run_load(spark, raw, store)
     return table_counts(spark, store)
+
+
+REPORTS = ("fraud_features", "customer_retention", "processing_time", "processing_time_by_region",
+           "policy_segments", "regional_insights", "premium_quartiles", "premium_ranges")
+
+
+def claims_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the load from empty tables, then store each of the eight reports whole.
+
+    Each report is written as a new version under ``reports/<name>`` only
+    after the load finished; the result lists the rows each report stored.
+    """
+    raw = {name: feeds.read_feed(spark, root, name) for name in feeds.FEED_COLUMNS}
+    store = TableStore.fresh(spark, "claims-refresh")
+    run_load(spark, raw, store)
+    tables = ClaimsTables.from_store(store)
+    parts = []
+    for name in REPORTS:
+        store.replace(f"reports/{name}", getattr(reports, name)(tables))
+        stored = store.read(f"reports/{name}")
+        parts.append(stored.agg(F.lit(name).alias("report_name"), F.count(F.lit(1)).alias("row_count")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -51,6 +51,17 @@ class ClaimsTables:
             raw=dict(raw),
         )
 
+    @classmethod
+    def from_store(cls, store) -> "ClaimsTables":
+        """The tables a load wrote into a ``TableStore``."""
+        return cls(
+            claims_master=store.read("claims_master"),
+            claims_payment=store.read("claims_payment"),
+            policy_premium=store.read("policy_premium"),
+            claim_details=store.read("claim_details"),
+            procedure_codes=store.read_appended("procedure_codes"),
+        )
+
     def _probe(self, name: str, source: DataFrame, column: str) -> dict:
         if name not in self._hot:
             self._hot[name] = hot_keys(source.select(canonical_key(column).alias("k")), "k")

@@ -120,3 +120,19 @@ def test_orphan_payment_claims_keeps_every_payment(spark, root):
     loaded = {r.payment_id: r.claim_id for r in jobs.load_claims_payment(spark, root).collect()}
     got = {r.payment_id: r.claim_id for r in out.collect()}
     assert got == {p: (c if c in known else None) for p, c in loaded.items()}
+
+
+def test_duplicate_candidates_match_brute_force(spark, root):
+    t = ClaimsTables.from_feeds(spark, root)
+    got = rows(analytics.duplicate_claim_candidates(t))
+    claims = [r for r in analytics.reports.claims(t).collect()
+              if None not in (r.customer_id, r.claim_type, r.claim_amount, r.claim_date)]
+    expected = []
+    for i, a in enumerate(claims):
+        for b in claims[i + 1:]:
+            same = (a.customer_id, a.claim_type, a.claim_amount) == (b.customer_id, b.claim_type, b.claim_amount)
+            gap = abs((a.claim_date - b.claim_date).days)
+            if same and gap <= 30:
+                lo, hi = sorted([a.claim_id, b.claim_id])
+                expected.append((lo, hi, a.customer_id, a.claim_type, a.claim_amount, gap))
+    assert got == sorted(expected)
