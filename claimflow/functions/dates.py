@@ -173,18 +173,85 @@ def parse_iso_safe_date(c: Column | str) -> Column:
     return parse_day_first_date(c, day_first=False)
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_missing_guard(col: str) -> str:
+    from claimflow.functions.text import MISSING_TOKENS
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    return f"CASE WHEN {col} IS NULL OR {col} IN ({tokens}) THEN NULL ELSE {col} END"
+
+
+def _sql_normalize(col: str) -> str:
+    t = f"translate({col}, '/', '-')"
+    padded = (f"concat_ws('-', lpad(split({t}, '-')[0], 2, '0'), lpad(split({t}, '-')[1], 2, '0'), "
+              f"split({t}, '-')[2])")
+    return f"CASE WHEN {t} RLIKE '^[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}$' THEN {padded} ELSE {t} END"
+
+
+_SQL_SHAPES = (
+    (1, "^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"),
+    (2, "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
+    (3, "^[0-9]{4}[0-9]{2}[0-9]{2}$"),
+    (4, "^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$"),
+    (5, "^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"),
+    (6, "^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"),
+)
+
+
+def _sql_month_map(names: tuple[str, ...]) -> str:
+    pairs = []
+    for name in names:
+        number = MONTH_NAMES.index(name) + 1 if name in MONTH_NAMES else MONTH_ABBREVIATIONS.index(name) + 1
+        pairs.append(f"'{name}', {number}")
+    return "map(" + ", ".join(pairs) + ")"
+
+
+def _sql_fields(n: str) -> str:
+    shape = "CASE " + " ".join(f"WHEN {n} RLIKE '{p}' THEN {code}" for code, p in _SQL_SHAPES) + " END"
+    return f"named_struct('n', {n}, 'shape', {shape})"
+
+
+def _sql_make_date(y: str, m: str, d: str) -> str:
+    return f"CASE WHEN {y} >= 1 THEN to_date(try_make_timestamp_ntz({y}, {m}, {d}, 0, 0, 0)) END"
+
+
+def _sql_assemble(f: str, day_first: bool) -> str:
+    n, shape = f"{f}.n", f"{f}.shape"
+    toks = f"split({n}, '[ ,-]+')"
+    compact = f"({shape} = 3)"
+    a = f"try_cast(CASE WHEN {compact} THEN substring({n}, 1, 4) ELSE {toks}[0] END AS INT)"
+    b = f"try_cast(CASE WHEN {compact} THEN substring({n}, 5, 2) ELSE {toks}[1] END AS INT)"
+    c = f"try_cast(CASE WHEN {compact} THEN substring({n}, 7, 2) ELSE {toks}[2] END AS INT)"
+    names = MONTH_NAMES + tuple(x for x in MONTH_ABBREVIATIONS if x not in MONTH_NAMES)
+    any_month = f"try_element_at({_sql_month_map(names)}, lower({toks}[1]))"
+    abbr_month = f"try_element_at({_sql_month_map(MONTH_ABBREVIATIONS)}, lower({toks}[1]))"
+    lead_month = f"try_element_at({_sql_month_map(names)}, lower({toks}[0]))"
+    dmy = f"coalesce({_sql_make_date(c, b, a)}, {_sql_make_date(c, a, b)})"
+    ymd = (f"coalesce({_sql_make_date(a, c, b)}, {_sql_make_date(a, b, c)})" if day_first
+           else _sql_make_date(a, b, c))
+    return (f"CASE WHEN {shape} = 1 THEN {dmy} WHEN {shape} <= 3 THEN {ymd} "
+            f"WHEN {shape} = 4 THEN {_sql_make_date(c, any_month, a)} "
+            f"WHEN {shape} = 5 THEN {_sql_make_date(c, abbr_month, a)} "
+            f"WHEN {shape} = 6 THEN {_sql_make_date(c, lead_month, b)} END")
+
+
 def with_parsed_dates(df: DataFrame, columns: dict[str, str], day_first: bool = True) -> DataFrame:
     """Replace or add date columns: ``{output: raw text column}``.
 
-    Three narrow projections (normalise, split into fields, build the date)
-    that Spark keeps apart because each intermediate is used more than once,
-    so every value is normalised and matched exactly once.
+    The same rule as ``parse_day_first_date``, applied in three narrow
+    projections (normalise, classify the text shape, build the date) that
+    Spark keeps apart because each intermediate is used more than once, so
+    every value is normalised and matched exactly once. The expressions are
+    handed to Spark as SQL text, one call per column instead of one per
+    function, which keeps planning fast.
     """
     norm = {out: f"_dn_{out}" for out in columns}
     flds = {out: f"_df_{out}" for out in columns}
-    df = df.withColumns({norm[o]: normalize_date_text(null_if_missing(F.col(i))) for o, i in columns.items()})
-    df = df.withColumns({flds[o]: date_fields(F.col(norm[o])) for o in columns})
-    df = df.withColumns({o: assemble_date(F.col(flds[o]), day_first) for o in columns})
+    df = df.withColumns({norm[o]: F.expr(_sql_normalize(_sql_missing_guard(_q(i)))) for o, i in columns.items()})
+    df = df.withColumns({flds[o]: F.expr(_sql_fields(_q(norm[o]))) for o in columns})
+    df = df.withColumns({o: F.expr(_sql_assemble(_q(flds[o]), day_first)) for o in columns})
     return df.drop(*norm.values(), *flds.values())
 
 

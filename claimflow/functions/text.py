@@ -47,9 +47,19 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_tokens() -> str:
+    return ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
 def is_missing(c: Column | str) -> Column:
     """True when the raw text is null or one of the missing-value markers."""
-    c = col_of(c)
+    if isinstance(c, str):
+        n = _sql_name(c)
+        return F.expr(f"({n} IS NULL OR {n} IN ({_sql_tokens()}))")
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
@@ -74,6 +84,15 @@ def is_valid_key(c: Column | str) -> Column:
 
 def canonical_key(c: Column | str) -> Column:
     """Lower-case 8-4-4-4-12 form of a valid key; null for missing or invalid text."""
+    if isinstance(c, str):
+        n = _sql_name(c)
+        t = f"regexp_replace({n}, '(?U)^\\\\s+|\\\\s+$', '')"
+        hex32 = f"lower(regexp_replace({t}, '[{{}}-]', ''))"
+        dashed = (f"concat_ws('-', substring({hex32}, 1, 8), substring({hex32}, 9, 4), substring({hex32}, 13, 4), "
+                  f"substring({hex32}, 17, 4), substring({hex32}, 21, 12))")
+        pattern = KEY_PATTERN.replace("\\", "\\\\")
+        return F.expr(f"CASE WHEN NOT ({n} IS NULL OR {n} IN ({_sql_tokens()})) AND {t} RLIKE '{pattern}' "
+                      f"THEN {dashed} END")
     c = col_of(c)
     hex32 = F.lower(F.regexp_replace(strip_space(c), "[{}-]", ""))
     dashed = F.regexp_replace(hex32, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")

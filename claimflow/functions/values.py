@@ -82,14 +82,24 @@ def prefix_canonicalizer(vocabulary: Sequence[str]):
 def with_prefix_canonical(df: DataFrame, output: str, source: str, vocabulary: Sequence[str]) -> DataFrame:
     """Add ``output`` = the prefix rule applied to column ``source`` (missing markers null).
 
-    Staged as trim, lower-case, match so that each value is trimmed once even
-    though the match tests every prefix.
+    Staged as trim and lower-case, then match, so that each value is trimmed
+    once even though the match tests every prefix. The match is handed to
+    Spark as one SQL ``CASE`` expression.
     """
-    rule = prefix_canonicalizer(vocabulary)
+    tests: list[tuple[str, str]] = []
+    seen: set[str] = set()
+    for k in range(max(len(v) for v in vocabulary), 0, -1):
+        for entry in vocabulary:
+            if len(entry) >= k and entry[:k].lower() not in seen:
+                seen.add(entry[:k].lower())
+                tests.append((entry[:k].lower(), entry))
     t, low = f"_pt_{output}", f"_pl_{output}"
-    df = df.withColumn(t, strip_space(null_if_missing(source)))
-    df = df.withColumn(low, F.lower(t))
-    return df.withColumn(output, rule.trimmed(F.col(t), F.col(low))).drop(t, low)
+    df = df.withColumns({t: strip_space(null_if_missing(source))})
+    df = df.withColumns({low: F.lower(t)})
+    branches = " ".join(
+        "WHEN startswith(`{}`, '{}') THEN '{}'".format(low, p.replace("'", "''"), e.replace("'", "''"))
+        for p, e in tests)
+    return df.withColumn(output, F.expr(f"CASE {branches} ELSE `{t}` END")).drop(t, low)
 
 
 canonical_region_of = prefix_canonicalizer(REGIONS)

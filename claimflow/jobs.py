@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.plans import analytics, audits, etl, load, reports
 from claimflow.plans.tables import ClaimsTables
 from claimflow.sources import feeds
+from claimflow.streaming import upserts
 
 
 def _tables(spark: SparkSession, root: str) -> ClaimsTables:
@@ -233,3 +234,25 @@ def claims_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_claim_candidates(spark: SparkSession, root: str) -> DataFrame:
     return analytics.duplicate_claim_candidates(_tables(spark, root))
+
+
+# ---------------------------------------------------------------- streams over the landed feed files
+
+def stream_payment_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return upserts.run_feed_upsert(spark, feeds.feed_path(root, feeds.PAYMENT_RECORDS), feeds.PAYMENT_RECORDS)
+
+
+def stream_claim_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return upserts.run_feed_upsert(spark, feeds.feed_path(root, feeds.CLAIM_RECORDS), feeds.CLAIM_RECORDS)
+
+
+def stream_premium_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return upserts.run_feed_upsert(spark, feeds.feed_path(root, feeds.PREMIUM_RECORDS), feeds.PREMIUM_RECORDS)
+
+
+def stream_document_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return upserts.run_document_ingest(spark, feeds.feed_path(root, feeds.CLAIM_DOCUMENTS))
+
+
+def stream_late_payment_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return upserts.run_late_payment_alerts(spark, feeds.feed_path(root, feeds.PAYMENT_RECORDS))

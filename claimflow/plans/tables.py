@@ -14,7 +14,7 @@ bundle reuses one probe.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,15 +24,41 @@ from claimflow.plans import load
 from claimflow.sources import feeds
 
 
-@dataclass
 class ClaimsTables:
-    claims_master: DataFrame
-    claims_payment: DataFrame
-    policy_premium: DataFrame
-    claim_details: DataFrame
-    procedure_codes: DataFrame
-    raw: dict[str, DataFrame] = field(default_factory=dict)
-    _hot: dict[str, dict] = field(default_factory=dict)
+    """Lazily built claims tables: each is planned on first use only."""
+
+    TABLES = ("claims_master", "claims_payment", "policy_premium", "claim_details", "procedure_codes")
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]], raw: dict[str, DataFrame] | None = None):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+        self.raw = dict(raw or {})
+        self._hot: dict[str, dict] = {}
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    @property
+    def claims_master(self) -> DataFrame:
+        return self._table("claims_master")
+
+    @property
+    def claims_payment(self) -> DataFrame:
+        return self._table("claims_payment")
+
+    @property
+    def policy_premium(self) -> DataFrame:
+        return self._table("policy_premium")
+
+    @property
+    def claim_details(self) -> DataFrame:
+        return self._table("claim_details")
+
+    @property
+    def procedure_codes(self) -> DataFrame:
+        return self._table("procedure_codes")
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, root: str) -> "ClaimsTables":
@@ -42,25 +68,24 @@ class ClaimsTables:
     @classmethod
     def from_raw(cls, raw: dict[str, DataFrame]) -> "ClaimsTables":
         docs = raw[feeds.CLAIM_DOCUMENTS]
-        return cls(
-            claims_master=load.load_claims_master(raw[feeds.CLAIM_RECORDS]),
-            claims_payment=load.load_claims_payment(raw[feeds.PAYMENT_RECORDS]),
-            policy_premium=load.load_policy_premium(raw[feeds.PREMIUM_RECORDS]),
-            claim_details=load.load_claim_details(docs),
-            procedure_codes=load.load_procedure_codes(docs),
-            raw=dict(raw),
-        )
+        return cls({
+            "claims_master": lambda: load.load_claims_master(raw[feeds.CLAIM_RECORDS]),
+            "claims_payment": lambda: load.load_claims_payment(raw[feeds.PAYMENT_RECORDS]),
+            "policy_premium": lambda: load.load_policy_premium(raw[feeds.PREMIUM_RECORDS]),
+            "claim_details": lambda: load.load_claim_details(docs),
+            "procedure_codes": lambda: load.load_procedure_codes(docs),
+        }, raw)
 
     @classmethod
     def from_store(cls, store) -> "ClaimsTables":
         """The tables a load wrote into a ``TableStore``."""
-        return cls(
-            claims_master=store.read("claims_master"),
-            claims_payment=store.read("claims_payment"),
-            policy_premium=store.read("policy_premium"),
-            claim_details=store.read("claim_details"),
-            procedure_codes=store.read_appended("procedure_codes"),
-        )
+        return cls({
+            "claims_master": lambda: store.read("claims_master"),
+            "claims_payment": lambda: store.read("claims_payment"),
+            "policy_premium": lambda: store.read("policy_premium"),
+            "claim_details": lambda: store.read("claim_details"),
+            "procedure_codes": lambda: store.read_appended("procedure_codes"),
+        })
 
     def _probe(self, name: str, source: DataFrame, column: str) -> dict:
         if name not in self._hot:
