@@ -40,12 +40,28 @@ FEED_SPECS = {
 }
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    if any(ch in path for ch in "*?["):
+        return False
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def feed_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one feed landing in ``folder``."""
+    """Stream the Parquet files of one feed landing in ``folder``.
+
+    ``folder`` may also name a single Parquet file; its parent folder is then
+    watched for files of that name only.
+    """
     schema = spark.read.parquet(folder).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if _is_file(spark, folder):
+        parent, name = folder.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent).select(*feeds.FEED_COLUMNS[feed])
     return reader.parquet(folder).select(*feeds.FEED_COLUMNS[feed])
 
 
