@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.plans import analytics, audits, etl, load, reports
 from claimflow.plans.tables import ClaimsTables
 from claimflow.sources import feeds
+from claimflow.streaming import reports as stream_reports
 from claimflow.streaming import upserts
 
 
@@ -256,3 +257,15 @@ def stream_document_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_late_payment_alerts(spark: SparkSession, root: str) -> DataFrame:
     return upserts.run_late_payment_alerts(spark, feeds.feed_path(root, feeds.PAYMENT_RECORDS))
+
+
+def stream_processing_time_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return stream_reports.run_processing_time_by_region(spark, root)
+
+
+def stream_customer_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return stream_reports.run_customer_status_counts(spark, root)
+
+
+def stream_hourly_intake_counts(spark: SparkSession, root: str) -> DataFrame:
+    return stream_reports.run_hourly_intake_counts(spark, root)

@@ -43,9 +43,20 @@ def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw feed stored as Parquet under ``root``."""
-    return spark.read.parquet(feed_path(root, name)).select(*FEED_COLUMNS[name])
+def read_feed(spark: SparkSession, root: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Read one raw feed stored as Parquet under ``root``.
+
+    Cleaning is per-line CPU work (regular expressions, date building), so
+    it should use every core. Large feeds split into many scan partitions by
+    themselves; a feed that scans as fewer partitions than the cluster's
+    default parallelism (a small file held in one row group) is spread
+    round-robin first, so it is not cleaned by a single task.
+    """
+    df = spark.read.parquet(feed_path(root, name)).select(*FEED_COLUMNS[name])
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def read_claim_records(spark: SparkSession, root: str) -> DataFrame:
