@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from claimflow.llm.tables import small_batches
+from claimflow.llm.tables import for_tasks, small_batches
 
 #: The split pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -123,7 +123,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     An existing column ``ids`` is replaced.
     """
     docs = docs.drop("ids")
-    shared = docs.sparkSession.sparkContext.broadcast(ByteBpe(read_vocabulary(tokenizer_json)))
+    shared = for_tasks(docs, ByteBpe(read_vocabulary(tokenizer_json)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -141,7 +141,7 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     Null ids give an empty text. An existing column ``decoded`` is replaced.
     """
     encoded = encoded.drop("decoded")
-    shared = encoded.sparkSession.sparkContext.broadcast(ByteBpe(read_vocabulary(tokenizer_json)))
+    shared = for_tasks(encoded, ByteBpe(read_vocabulary(tokenizer_json)))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

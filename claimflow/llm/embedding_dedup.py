@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.components import connected_components
-from claimflow.llm.tables import bounded_sample, settled
+from claimflow.llm.tables import bounded_sample, for_tasks, settled
 
 TABLES = 12
 KEY_BITS = 16
@@ -101,7 +101,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, max_sample:
     good = good.where(F.size("vector") == common["n"])
     kinds = settled(good.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
     sample = bounded_sample(kinds, "id", max_sample).select("vector").toArrow()["vector"].combine_chunks()
-    shared = vectors.sparkSession.sparkContext.broadcast(fit_rotation(unit_rows(sample)))
+    shared = for_tasks(vectors, fit_rotation(unit_rows(sample)))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = _table_bits(shared.value.shape[1])

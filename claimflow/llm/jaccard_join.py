@@ -24,11 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.components import connected_components
-from claimflow.llm.tables import settled
+from claimflow.llm.tables import for_tasks, narrow_batches, settled
 
 #: Bits of the filter that tells which documents to read again; 2 MB, whatever the input.
 FILTER_BITS = 2**24
@@ -86,6 +86,7 @@ class _Join:
                 kinds, counts = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
 
+        narrow_batches(self.docs)
         top = (self.docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text")
                .mapInArrow(shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
                .where(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toPandas())
@@ -94,7 +95,7 @@ class _Join:
     def signatures(self) -> DataFrame:
         """Per document: set size, fingerprints of the set and of its prefix, and the prefix."""
         width, percent = self.width, self.percent
-        frequent = self.docs.sparkSession.sparkContext.broadcast(self.frequent_shingles())
+        frequent = for_tasks(self.docs, self.frequent_shingles())
 
         def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -161,9 +162,11 @@ class _Join:
             full.groupBy("prefix_key", "size", "set_key").agg(F.min("doc_id").alias("member"))
             .join(groups.select("prefix_key", "size", "group"), ["prefix_key", "size"]).select("set_key", "size", "group", "member"))
         entries = groups.select("group", "size", F.explode("prefix").alias("shingle"))
-        firsts = (entries.groupBy("shingle").agg(F.min(F.struct("group", "size")).alias("first"), F.count("*").alias("groups"))
-                  .where("groups > 1").select("shingle", F.col("first.group").alias("first"), F.col("first.size").alias("first_size")))
-        shared = settled(entries.join(firsts, "shingle"))
+        # Equal prefixes being one group, a shingle has few rows even where many documents are copies.
+        at_shingle = Window.partitionBy("shingle")
+        shared = settled(
+            entries.withColumn("groups", F.count("*").over(at_shingle)).withColumn("least", F.min(F.struct("group", "size")).over(at_shingle))
+            .where("groups > 1").select("shingle", "group", "size", F.col("least.group").alias("first"), F.col("least.size").alias("first_size")))
 
         # Each group with the first ones at its shingles, and members with the first of their group.
         near = (shared.where(F.col("group") != F.col("first")).groupBy("first", "first_size", "group", "size").agg(F.count("*").alias("common"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import bounded_sample
+from claimflow.llm.tables import bounded_sample, for_tasks, narrow_batches
 from claimflow.llm.words import letter_words
 
 UNDETERMINED = "und"
@@ -100,6 +100,7 @@ def train_language_model(labelled: DataFrame, max_documents: int = 5000, min_cou
     Rows where either is null are ignored. Words are counted on the executors;
     the driver receives those seen ``min_count`` times, which the sample bounds.
     """
+    narrow_batches(labelled)
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     counted = (bounded_sample(known, "doc_id", max_documents).select("text", "lang")
                .mapInArrow(_word_counts, "lang string, word binary, n long")
@@ -117,7 +118,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     under a model that saw no labelled row. Columns of these names are replaced.
     Ties go to the language that sorts first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = for_tasks(docs, model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(texts):

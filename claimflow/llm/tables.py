@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_ROWS = 1000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -48,6 +52,21 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(2**31)) < cut)
 
 
+def narrow_batches(df: DataFrame) -> None:
+    """Give Python tasks few rows at a time, for the rest of the session.
+
+    Texts are long; with Spark's default of 10,000 rows a batch would take too
+    much of an executor's memory.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
+def for_tasks(df: DataFrame, value: Any) -> Broadcast:
+    """``value`` for the Python tasks over ``df``."""
+    narrow_batches(df)
+    return df.sparkSession.sparkContext.broadcast(value)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Arrow batches in slices, so that a task holds the results of few rows at a time."""
     for batch in batches:

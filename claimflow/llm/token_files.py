@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.bpe import ByteBpe, read_vocabulary
+from claimflow.llm.tables import for_tasks
 
 LANE_IDS = 512
 BLOCK_IDS = 2**21
@@ -178,7 +179,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     empty. Other columns are not written.
     """
     bpe = ByteBpe(read_vocabulary(tokenizer_json))
-    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+    shared = for_tasks(docs, bpe)
     n_ids = max(bpe.tokens) + 1
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

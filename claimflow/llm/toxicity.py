@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import bounded_sample
+from claimflow.llm.tables import bounded_sample, for_tasks
 from claimflow.llm.words import count_words, letter_words
 
 DISCOUNT = 0.75
@@ -106,7 +106,7 @@ def train_toxicity_model(labelled: DataFrame, max_documents: int = 16_000, min_c
 
     frequent = count_words(counted).where(F.col("n") >= min_count).select("word").toPandas()
     model = ToxicityModel(sorted(map(bytes, frequent["word"])))
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = for_tasks(rows, model)
 
     def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +120,7 @@ def train_toxicity_model(labelled: DataFrame, max_documents: int = 16_000, min_c
     if not len(pairs) or not pairs["ordinary"].any() or not pairs["toxic"].any():
         return None
     model.learn(pairs["bigram"].to_numpy(), pairs[["ordinary", "toxic"]].to_numpy())
-    trained = rows.sparkSession.sparkContext.broadcast(model)
+    trained = for_tasks(rows, model)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +142,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = for_tasks(docs, model)
 
     @F.pandas_udf("double")
     def scored(texts):

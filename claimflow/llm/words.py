@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.tables import narrow_batches
+
 #: ASCII characters other than letters become spaces; bytes of other scripts stay.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -30,4 +32,5 @@ def count_words(docs: DataFrame) -> DataFrame:
                 counts.update(letter_words(text.as_py()))
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
+    narrow_batches(docs)
     return docs.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
