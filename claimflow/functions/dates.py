@@ -27,12 +27,12 @@ MONTH_NAMES = (
 MONTH_ABBREVIATIONS = tuple(m[:3] for m in MONTH_NAMES)
 
 # Text shapes of the accepted patterns.
-_NUM_DMY = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"  # d-M-yyyy and M-d-yyyy
-_NUM_YMD = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"  # yyyy-d-M and yyyy-M-d
-_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"  # yyyyddMM and yyyyMMdd
-_DAY_NAME_YEAR = r"^(\d{1,2}) ([A-Za-z]+) (\d{4})$"  # d MMM yyyy, d MMMM yyyy
-_DAY_ABBR_YEAR = r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})$"  # d-MMM-yyyy
-_NAME_DAY_YEAR = r"^([A-Za-z]+) (\d{1,2}), (\d{4})$"  # MMM d, yyyy and MMMM d, yyyy
+_NUM_DMY = r"^(\d{1,2})-(\d{1,2})-(\d{4})\z"  # d-M-yyyy and M-d-yyyy
+_NUM_YMD = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"  # yyyy-d-M and yyyy-M-d
+_COMPACT = r"^(\d{4})(\d{2})(\d{2})\z"  # yyyyddMM and yyyyMMdd
+_DAY_NAME_YEAR = r"^(\d{1,2}) ([A-Za-z]+) (\d{4})\z"  # d MMM yyyy, d MMMM yyyy
+_DAY_ABBR_YEAR = r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})\z"  # d-MMM-yyyy
+_NAME_DAY_YEAR = r"^([A-Za-z]+) (\d{1,2}), (\d{4})\z"  # MMM d, yyyy and MMMM d, yyyy
 
 # Pattern order of the load's day-first rule (documentation of the rule that
 # ``assemble_date`` implements; within each text shape the earlier pattern wins).
@@ -187,16 +187,16 @@ def _sql_normalize(col: str) -> str:
     t = f"translate({col}, '/', '-')"
     padded = (f"concat_ws('-', lpad(split({t}, '-')[0], 2, '0'), lpad(split({t}, '-')[1], 2, '0'), "
               f"split({t}, '-')[2])")
-    return f"CASE WHEN {t} RLIKE '^[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}$' THEN {padded} ELSE {t} END"
+    return f"CASE WHEN {t} RLIKE '^[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}\\\\z' THEN {padded} ELSE {t} END"
 
 
 _SQL_SHAPES = (
-    (1, "^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"),
-    (2, "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-    (3, "^[0-9]{4}[0-9]{2}[0-9]{2}$"),
-    (4, "^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$"),
-    (5, "^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"),
-    (6, "^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"),
+    (1, "^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\\\\z"),
+    (2, "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\\\z"),
+    (3, "^[0-9]{4}[0-9]{2}[0-9]{2}\\\\z"),
+    (4, "^[0-9]{1,2} [A-Za-z]+ [0-9]{4}\\\\z"),
+    (5, "^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}\\\\z"),
+    (6, "^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\\\\z"),
 )
 
 

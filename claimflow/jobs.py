@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.plans import analytics, audits, etl, load, reports
 from claimflow.plans.tables import ClaimsTables
 from claimflow.sources import feeds
+from claimflow.store import TableStore
 from claimflow.streaming import reports as stream_reports
 from claimflow.streaming import upserts
 
@@ -25,28 +26,24 @@ def _tables(spark: SparkSession, root: str) -> ClaimsTables:
 
 # ---------------------------------------------------------------- loads
 
-def load_claims_master(spark: SparkSession, root: str) -> DataFrame:
-    return load.public(load.load_claims_master(feeds.read_claim_records(spark, root)),
-                       load.CLAIMS_MASTER_COLUMNS)
+def load_claims_master(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return etl.load_table(spark, root, "claims_master", store)
 
 
-def load_claims_payment(spark: SparkSession, root: str) -> DataFrame:
-    return load.public(load.load_claims_payment(feeds.read_payment_records(spark, root)),
-                       load.CLAIMS_PAYMENT_COLUMNS)
+def load_claims_payment(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return etl.load_table(spark, root, "claims_payment", store)
 
 
-def load_policy_premium(spark: SparkSession, root: str) -> DataFrame:
-    return load.public(load.load_policy_premium(feeds.read_premium_records(spark, root)),
-                       load.POLICY_PREMIUM_COLUMNS)
+def load_policy_premium(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return etl.load_table(spark, root, "policy_premium", store)
 
 
-def load_claim_details(spark: SparkSession, root: str) -> DataFrame:
-    return load.public(load.load_claim_details(feeds.read_claim_documents(spark, root)),
-                       load.CLAIM_DETAILS_COLUMNS)
+def load_claim_details(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return etl.load_table(spark, root, "claim_details", store)
 
 
-def load_procedure_codes(spark: SparkSession, root: str) -> DataFrame:
-    return load.load_procedure_codes(feeds.read_claim_documents(spark, root))
+def load_procedure_codes(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return etl.load_table(spark, root, "procedure_codes", store)
 
 
 # ---------------------------------------------------------------- standing reports
@@ -113,8 +110,10 @@ def raw_field_profile(spark: SparkSession, root: str) -> DataFrame:
     return audits.raw_field_profile(_raw(spark, root))
 
 
-def quarantine_rejected_records(spark: SparkSession, root: str) -> DataFrame:
-    return audits.quarantine_rejected_records(_raw(spark, root))
+def quarantine_rejected_records(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    store = store or TableStore.fresh(spark, "quarantine")
+    store.replace("quarantine", audits.quarantine_rejected_records(_raw(spark, root)))
+    return store.read("quarantine")
 
 
 def document_field_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -187,8 +186,8 @@ def claims_as_of(spark: SparkSession, root: str) -> DataFrame:
     return analytics.claims_as_of(feeds.read_claim_records(spark, root))
 
 
-def merge_late_claim_files(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.merge_late_claim_files(feeds.read_claim_records(spark, root))
+def merge_late_claim_files(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return analytics.merge_late_claim_files(feeds.read_claim_records(spark, root), store or TableStore.fresh(spark, "late-claims"))
 
 
 def null_orphan_payment_claims(spark: SparkSession, root: str) -> DataFrame:

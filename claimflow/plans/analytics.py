@@ -13,6 +13,7 @@ Design rules used throughout:
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from claimflow.functions.dates import utc_date, with_parsed_dates
 from claimflow.functions.features import days_between, diagnosis_mismatch
 from claimflow.operators.latest import VERSION_ORDER, upsert_latest
-from claimflow.operators.skew import salted_join
 from claimflow.operators.topk import top_k_per_group
 from claimflow.plans import load, reports
 from claimflow.plans.tables import ClaimsTables
+from claimflow.store import TableStore
 from claimflow.sources.feeds import CLAIM_RECORDS, PAYMENT_RECORDS
 
 
@@ -274,17 +275,23 @@ def claims_as_of(raw_claims: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> D
     return load.public(load.load_claims_master(kept), load.CLAIMS_MASTER_COLUMNS)
 
 
-def merge_late_claim_files(raw_claims: DataFrame, cutoff: dt.datetime = DEFAULT_MERGE_CUTOFF) -> DataFrame:
-    """Merge lines received at or after ``cutoff`` into claims_master as stored before it."""
-    stored = load.load_claims_master(raw_claims.filter(F.col("received_at") < _ts(cutoff)))
+def merge_late_claim_files(raw_claims: DataFrame, store: TableStore, cutoff: dt.datetime = DEFAULT_MERGE_CUTOFF) -> DataFrame:
+    """Merge lines received at or after ``cutoff`` into the stored claims_master.
+
+    A store without that table first gets it from the lines received before. The
+    merged table is a new version, so after a failed merge the old one is in force.
+    """
+    if store.read("claims_master") is None:
+        store.replace("claims_master", load.load_claims_master(raw_claims.filter(F.col("received_at") < _ts(cutoff))))
     late = load.clean_claim_lines(raw_claims.filter(F.col("received_at") >= _ts(cutoff)))
-    return load.public(upsert_latest(stored, late, ["claim_id"]), load.CLAIMS_MASTER_COLUMNS)
+    store.replace("claims_master", upsert_latest(store.read("claims_master"), late, ["claim_id"]))
+    return load.public(store.read("claims_master"), load.CLAIMS_MASTER_COLUMNS)
 
 
 def null_orphan_payment_claims(t: ClaimsTables) -> DataFrame:
     """Every payment, with claim_id blanked when no loaded claim carries it."""
     known = reports.claims(t).select("claim_id", F.lit(True).alias("_known"))
-    rows = salted_join(reports.payments(t), known, "claim_id", "left", t.hot_claim_ids())
+    rows = reports.payments(t).join(known, "claim_id", "left")
     return rows.select("payment_id", F.when(F.col("_known"), F.col("claim_id")).alias("claim_id"),
                        "payment_date", "payment_amount", "payment_status")
 
@@ -359,13 +366,14 @@ def approx_top_providers(t: ClaimsTables, share: float = 0.015) -> DataFrame:
     return counts.filter(F.col("estimated_claims") >= n * F.lit(share))
 
 
-def sampled_claim_audit(t: ClaimsTables, per_stratum: int = 20, seed: int = 20240101) -> DataFrame:
+def sampled_claim_audit(t: ClaimsTables, per_stratum: int = 20, seed: int | None = None) -> DataFrame:
     """A uniform random sample of min(s, 20) claims from each (region, claim type) stratum.
 
     Claims are ordered by a seeded hash of their id, which makes every subset
-    of m claims equally likely; the m smallest per stratum are kept with a
+    of m claims equally likely; each call draws a new seed unless one is given; the m smallest per stratum are kept with a
     two-stage top-k, so no stratum is sorted whole in one task.
     """
+    seed = random.getrandbits(62) if seed is None else seed
     claims = reports.claims(t).select("claim_id", "region", "claim_type", "claim_amount", "claim_date")
     sizes = claims.groupBy("region", "claim_type").agg(F.count(F.lit(1)).alias("stratum_claims"))
     keyed = claims.withColumn("_h", F.xxhash64(F.lit(seed), "claim_id"))

@@ -30,22 +30,60 @@ def _upsert(store: TableStore, table: str, batch: DataFrame, key: str, order=Non
     store.replace(table, merged)
 
 
-def run_load(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore) -> None:
-    """Load the raw feeds into ``store`` (creating the tables on first use)."""
-    _upsert(store, "claims_master", load.clean_claim_lines(raw[feeds.CLAIM_RECORDS]), "claim_id")
-    _upsert(store, "claims_payment", load.clean_payment_lines(raw[feeds.PAYMENT_RECORDS]), "payment_id")
-    _upsert(store, "policy_premium", load.clean_premium_lines(raw[feeds.PREMIUM_RECORDS]), "policy_id")
-    docs = load.accepted_documents(raw[feeds.CLAIM_DOCUMENTS]).select(
+def load_table(spark: SparkSession, root: str, table: str, store: TableStore | None = None) -> DataFrame:
+    """Load one table from its feed under ``root`` into ``store`` and return it as stored.
+
+    Without a store, a new one is made in the session's shared folder.
+    """
+    store = store or TableStore.fresh(spark, table)
+    feed = TABLE_FEEDS[table]
+    LOADERS[table](feeds.read_feed(spark, root, feed), store)
+    if table == "procedure_codes":
+        return store.read_appended(table)
+    return load.public(store.read(table), TABLE_COLUMNS[table])
+
+
+def _load_claims(raw: DataFrame, store: TableStore) -> None:
+    _upsert(store, "claims_master", load.clean_claim_lines(raw), "claim_id")
+
+
+def _load_payments(raw: DataFrame, store: TableStore) -> None:
+    _upsert(store, "claims_payment", load.clean_payment_lines(raw), "payment_id")
+
+
+def _load_premiums(raw: DataFrame, store: TableStore) -> None:
+    _upsert(store, "policy_premium", load.clean_premium_lines(raw), "policy_id")
+
+
+def _load_details(raw: DataFrame, store: TableStore) -> None:
+    docs = load.accepted_documents(raw).select(
         "claim_id", "diagnosis", "service_date", "provider", F.lit("USA").alias("country"), *DOCUMENT_ORDER)
     _upsert(store, "claim_details", docs, "claim_id", DOCUMENT_ORDER)
 
+
+def _load_codes(raw: DataFrame, store: TableStore) -> None:
     stored_codes = store.read_appended("procedure_codes")
     first_id = 1
     if stored_codes is not None:
         top = stored_codes.agg(F.max("code_id")).first()[0]
         first_id = (top or 0) + 1
-    store.append("procedure_codes", load.load_procedure_codes(raw[feeds.CLAIM_DOCUMENTS], first_id))
-    store.append("quarantine", quarantine_rejected_records(raw))
+    store.append("procedure_codes", load.load_procedure_codes(raw, first_id))
+
+
+LOADERS = {"claims_master": _load_claims, "claims_payment": _load_payments, "policy_premium": _load_premiums,
+           "claim_details": _load_details, "procedure_codes": _load_codes}
+TABLE_FEEDS = {"claims_master": feeds.CLAIM_RECORDS, "claims_payment": feeds.PAYMENT_RECORDS,
+               "policy_premium": feeds.PREMIUM_RECORDS, "claim_details": feeds.CLAIM_DOCUMENTS,
+               "procedure_codes": feeds.CLAIM_DOCUMENTS}
+TABLE_COLUMNS = {"claims_master": load.CLAIMS_MASTER_COLUMNS, "claims_payment": load.CLAIMS_PAYMENT_COLUMNS,
+                 "policy_premium": load.POLICY_PREMIUM_COLUMNS, "claim_details": load.CLAIM_DETAILS_COLUMNS}
+
+
+def run_load(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore) -> None:
+    """Load the raw feeds into ``store`` (creating the tables on first use)."""
+    for table in TABLE_ORDER:
+        LOADERS[table](raw[TABLE_FEEDS[table]], store)
+    store.replace("quarantine", quarantine_rejected_records(raw))
 
 
 def table_counts(spark: SparkSession, store: TableStore) -> DataFrame:
@@ -60,10 +98,10 @@ def table_counts(spark: SparkSession, store: TableStore) -> DataFrame:
     return out
 
 
-def claims_etl(spark: SparkSession, root: str, runs: int = 1) -> DataFrame:
-    """Run the load ``runs`` times from empty tables and report each table's rows."""
+def claims_etl(spark: SparkSession, root: str, runs: int = 1, store: TableStore | None = None) -> DataFrame:
+    """Run the load ``runs`` times into ``store`` (a new one, if not given) and report each table's rows."""
     raw = {name: feeds.read_feed(spark, root, name) for name in feeds.FEED_COLUMNS}
-    store = TableStore.fresh(spark, "claims-load")
+    store = store or TableStore.fresh(spark, "claims-load")
     for _ in range(runs):
         run_load(spark, raw, store)
     return table_counts(spark, store)
@@ -73,14 +111,14 @@ REPORTS = ("fraud_features", "customer_retention", "processing_time", "processin
            "policy_segments", "regional_insights", "premium_quartiles", "premium_ranges")
 
 
-def claims_reports_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the load from empty tables, then store each of the eight reports whole.
+def claims_reports_refresh(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Run the load into ``store`` (a new one, if not given), then store each of the eight reports whole.
 
     Each report is written as a new version under ``reports/<name>`` only
     after the load finished; the result lists the rows each report stored.
     """
     raw = {name: feeds.read_feed(spark, root, name) for name in feeds.FEED_COLUMNS}
-    store = TableStore.fresh(spark, "claims-refresh")
+    store = store or TableStore.fresh(spark, "claims-refresh")
     run_load(spark, raw, store)
     tables = ClaimsTables.from_store(store)
     parts = []

@@ -131,6 +131,17 @@ def _vtype(x: Column) -> Column:
     return F.schema_of_variant(x)
 
 
+def json_object(text: str) -> Column:
+    """``text`` as a variant if the whole of it is one JSON object, else null.
+
+    The parser stops after the first value. As the only element of an array,
+    the value can have nothing behind it.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one = F.try_variant_get(listed, "$[1]", "variant").isNull() & F.col(text).rlike(r"^\s*\{") & F.col(text).rlike(r"\}\s*\z")
+    return F.when(one, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def parse_documents(raw: DataFrame) -> DataFrame:
     """Parse claim documents once; classify each and extract its fields.
 
@@ -144,13 +155,12 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     """
     parsed = raw.select(
         "doc_path", "received_at",
-        F.col("body").rlike(r"^\s*\{").alias("_brace"),
-        F.try_parse_json("body").alias("_v"),
+        json_object("body").alias("_v"),
     )
     v = F.col("_v")
     fields = parsed.select(
         "doc_path", "received_at",
-        (v.isNotNull() & F.col("_brace")).alias("_object"),
+        v.isNotNull().alias("_object"),
         _vget(v, "$.ClaimID").alias("_cid"),
         _vget(v, "$.Details").alias("_det"),
         _vget(v, "$.Details.Diagnosis").alias("_diag"),

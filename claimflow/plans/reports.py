@@ -3,11 +3,9 @@
 Every report is a function of ``ClaimsTables`` returning a lazy DataFrame.
 Shared shapes:
 
-* payments joined to their claim: a many-to-one join on claim_id where one
-  claim may hold a large share of all payments; rows of hot claims are
-  spread over several join tasks (``salted_join``);
-* a claim joined to its policy: many-to-one on policy_id with a hot group
-  policy, handled the same way;
+* payments joined to their claim, and a claim to its policy: many-to-one joins
+  where one claim or policy may hold a large share of all rows. They are plain
+  joins, whose oversized partitions Spark's adaptive execution splits;
 * statistics over all rows are scalar subqueries (computed once, no cross
   join); statistics per group are ``groupBy`` aggregates with partial
   aggregation, joined back where rows need them.
@@ -32,7 +30,6 @@ from claimflow.functions.features import (
     two_place_ratio,
     whole_years_between,
 )
-from claimflow.operators.skew import salted_join
 from claimflow.plans.load import (
     CLAIM_DETAILS_COLUMNS,
     CLAIMS_MASTER_COLUMNS,
@@ -63,22 +60,19 @@ def details(t: ClaimsTables) -> DataFrame:
 
 def payments_with_claims(t: ClaimsTables, pay: DataFrame, clm: DataFrame) -> DataFrame:
     """Inner join of payment rows to one-row-per-claim rows on claim_id."""
-    return salted_join(pay, clm, "claim_id", "inner", t.hot_claim_ids())
+    return pay.join(clm, "claim_id")
 
 
 def claims_with_policies(t: ClaimsTables, rows: DataFrame, pol: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows carrying policy_id to one-row-per-policy rows."""
-    return salted_join(rows, pol, "policy_id", how, t.hot_policy_ids())
+    return rows.join(pol, "policy_id", how)
 
 
 def claims_left_join_payments(t: ClaimsTables, clm: DataFrame, pay: DataFrame) -> DataFrame:
     """Claims left-joined to their payments, with claims unique on the left.
 
-    Written as matched pairs (payments joined to their claim, hot claims by
-    salted) plus claims without any payment (an anti join against the
-    distinct paid claim ids), so a claim with a huge number of payments
-    never sits in one join task (a salted left join would emit a spurious
-    unmatched copy of the claim for every empty bucket).
+    Written as matched pairs plus claims without any payment: the payments of
+    one claim can only be divided between tasks in an inner join.
     """
     matched = payments_with_claims(t, pay, clm)
     paid_ids = pay.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
@@ -125,8 +119,7 @@ def fraud_features(t: ClaimsTables) -> DataFrame:
     provider_mean = base.groupBy("provider").agg(F.avg("claim_amount").alias("_provider_mean"))
     overall_mean = base.agg(F.avg("claim_amount")).scalar()
 
-    hot_customers = t.hot_customer_ids()
-    rows = salted_join(base, status_counts, "_cust", "inner", hot_customers)
+    rows = base.join(status_counts, "_cust")
     rows = (rows.filter(F.col("claim_type").isNotNull() & F.col("region").isNotNull()
                         & F.col("provider").isNotNull())
             .join(type_region_mean, ["claim_type", "region"], "inner")
@@ -149,7 +142,8 @@ def fraud_features(t: ClaimsTables) -> DataFrame:
         F.abs(F.col("claim_amount") - F.col("_type_region_mean")).alias("claim_amount_discrepancy"),
         (F.col("_provider_mean") - overall_mean).alias("provider_claim_amount_deviation"),
     )
-    return out.orderBy(F.desc_nulls_first("claim_amount"))
+    # The payments of one claim tie in amount; further columns let the sort divide them.
+    return out.orderBy(F.desc_nulls_first("claim_amount"), "claim_id", "payment_date", "payment_amount")
 
 
 # ---------------------------------------------------------------- customer retention
@@ -221,7 +215,7 @@ def processing_time(t: ClaimsTables) -> DataFrame:
                     F.col("_s.avg_processing_time_days").alias("avg_processing_time_days"),
                     F.col("_s.median_processing_time_days").alias("median_processing_time_days"),
                     F.col("_s.std_dev_processing_time_days").alias("std_dev_processing_time_days"))
-            .orderBy(F.desc_nulls_first("processing_time_days")))
+            .orderBy(F.desc_nulls_first("processing_time_days"), "claim_id", "payment_date"))
 
 
 def processing_time_by_region_from(base: DataFrame) -> DataFrame:

@@ -4,12 +4,6 @@
 rules (no storage needed); ``ClaimsTables.from_store`` reads tables a load
 wrote. Either way every table is a lazy DataFrame, so a report reads only
 the tables and columns it uses.
-
-The bundle also knows the hot keys of the joins the reports make (the
-claim of payments, the policy and customer of claims), with the number of
-salt buckets each needs. They are probed on a one-column projection of the
-cheapest upstream source and remembered, so every report over the same
-bundle reuses one probe.
 """
 
 from __future__ import annotations
@@ -18,8 +12,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.functions.text import canonical_key
-from claimflow.operators.skew import hot_keys
 from claimflow.plans import load
 from claimflow.sources import feeds
 
@@ -33,7 +25,6 @@ class ClaimsTables:
         self._builders = builders
         self._built: dict[str, DataFrame] = {}
         self.raw = dict(raw or {})
-        self._hot: dict[str, dict] = {}
 
     def _table(self, name: str) -> DataFrame:
         if name not in self._built:
@@ -86,23 +77,3 @@ class ClaimsTables:
             "claim_details": lambda: store.read("claim_details"),
             "procedure_codes": lambda: store.read_appended("procedure_codes"),
         })
-
-    def _probe(self, name: str, source: DataFrame, column: str) -> dict:
-        if name not in self._hot:
-            self._hot[name] = hot_keys(source.select(canonical_key(column).alias("k")), "k")
-        return self._hot[name]
-
-    def hot_claim_ids(self) -> dict:
-        """Claims holding a large share of payments."""
-        src = self.raw.get(feeds.PAYMENT_RECORDS, self.claims_payment)
-        return self._probe("payment_claim", src, "claim_id")
-
-    def hot_policy_ids(self) -> dict:
-        """Policies holding a large share of claims."""
-        src = self.raw.get(feeds.CLAIM_RECORDS, self.claims_master)
-        return self._probe("claim_policy", src, "policy_id")
-
-    def hot_customer_ids(self) -> dict:
-        """Customers holding a large share of claims."""
-        src = self.raw.get(feeds.CLAIM_RECORDS, self.claims_master)
-        return self._probe("claim_customer", src, "customer_id")

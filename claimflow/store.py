@@ -1,12 +1,15 @@
 """Where the load writes its tables, and how a table is replaced whole.
 
 Tables live under a root folder on the cluster's shared file system, by
-default a fresh folder below the session's ``spark.checkpoint.dir``. Each
-write of an upserted table goes to a new version folder; Spark's job commit
-writes the ``_SUCCESS`` marker only when every task has committed, and
-readers take the newest version carrying that marker. A write that fails
-part way therefore never becomes visible and the previous version stays in
-force. Appended tables get one batch folder per load, read together.
+default a fresh folder below the session's ``spark.checkpoint.dir``. Every
+attempt at a write has a folder of its own. Spark's job commit puts the
+``_SUCCESS`` marker there only when every task has committed, and readers see
+no folder without it. A write that fails part way therefore never becomes
+visible, and the next attempt isn't hindered by what it left.
+
+Upserted tables are read in their newest version. Appended tables are read as
+all their batches together; a batch that was committed once is not written
+again, so a stream may replay it.
 
 Nothing here deletes files: old versions remain until their owner removes
 them.
@@ -14,7 +17,6 @@ them.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,21 +25,9 @@ SUCCESS = "_SUCCESS"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for lineage cuts and written tables.
-
-    Taken from ``spark.checkpoint.dir``. When it is unset on a local master
-    (tests, a laptop) a fresh temporary folder is used and set; on a cluster
-    an unset value is an error, as a machine-local folder would not be seen
-    by the executors.
-    """
+    """The shared folder for written tables: ``spark.checkpoint.dir``, or the warehouse where that is unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="claimflow-work-")
-        spark.sparkContext.setCheckpointDir(root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/work").rstrip("/")
 
 
 class TableStore:
@@ -64,40 +54,35 @@ class TableStore:
     def _committed(self, folder: str) -> bool:
         return self._fs.exists(self._path(f"{folder}/{SUCCESS}"))
 
-    def _versions(self, table: str) -> list[int]:
-        out = []
-        for name in self._children(f"{self.root}/{table}"):
-            if name.startswith("v=") and self._committed(f"{self.root}/{table}/{name}"):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _attempts(self, table: str, kind: str) -> dict[str, str]:
+        """Name of each version or batch, and the folder of its first committed attempt."""
+        found: dict[str, str] = {}
+        for folder in self._children(f"{self.root}/{table}"):
+            path = f"{self.root}/{table}/{folder}"
+            if folder.startswith(f"{kind}=") and self._committed(path):
+                found.setdefault(folder[len(kind) + 1:].rsplit("~", 1)[0], path)
+        return found
 
     def exists(self, table: str) -> bool:
-        return bool(self._versions(table)) or bool(self._batches(table))
+        return bool(self._attempts(table, "v") or self._attempts(table, "batch"))
 
     def read(self, table: str) -> DataFrame | None:
         """The current version of an upserted table, or None when it has none yet."""
-        versions = self._versions(table)
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{table}/v={versions[-1]}")
+        versions = self._attempts(table, "v")
+        return self.spark.read.parquet(versions[max(versions)]) if versions else None
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as the table's next version; visible only once fully committed."""
-        versions = self._versions(table)
-        nxt = (versions[-1] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/v={nxt}")
-
-    def _batches(self, table: str) -> list[str]:
-        return [f"{self.root}/{table}/{n}" for n in self._children(f"{self.root}/{table}")
-                if n.startswith("batch=") and self._committed(f"{self.root}/{table}/{n}")]
+        number = int(max(self._attempts(table, "v"), default="0")) + 1
+        df.write.parquet(f"{self.root}/{table}/v={number:010d}~{uuid.uuid4().hex}")
 
     def append(self, table: str, df: DataFrame, batch: str | None = None) -> None:
-        """Add ``df`` as a new batch of an appended table (rewriting the same batch id is idempotent)."""
+        """Add ``df`` as a batch of an appended table, unless that batch is there already."""
         name = batch or uuid.uuid4().hex
-        df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={name}")
+        if name not in self._attempts(table, "batch"):
+            df.write.parquet(f"{self.root}/{table}/batch={name}~{uuid.uuid4().hex}")
 
     def read_appended(self, table: str) -> DataFrame | None:
-        batches = self._batches(table)
-        if not batches:
-            return None
-        return self.spark.read.parquet(*batches)
+        """All batches of an appended table, or None when it has none yet."""
+        batches = self._attempts(table, "batch")
+        return self.spark.read.parquet(*batches.values()) if batches else None

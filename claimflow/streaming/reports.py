@@ -7,13 +7,13 @@ claim and payment (a corrected payment moves between counts, a payment that
 arrived before its claim joins once the claim arrives).
 
 Intake counts are additive: each micro-batch appends its partial counts per
-(feed, hour, file) under its batch id, so a replayed batch overwrites its own
-rows, and the report sums the partials.
+(feed, hour, file) under its batch id, once, and the report sums the partials.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,29 +26,34 @@ from claimflow.store import TableStore
 from claimflow.streaming import upserts
 
 
-def _with_refresh(store: TableStore, feed: str, refresh: Callable[[TableStore], None]):
+def _with_refresh(store: TableStore, feed: str, refresh: Callable[[TableStore], None], one_at_a_time: Lock):
     upsert = upserts._upsert_batch(store, feed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, batch_id)
-        if store.read("claims_master") is not None and store.read("claims_payment") is not None:
-            refresh(store)
+        with one_at_a_time:
+            if store.exists("claims_master") and store.exists("claims_payment"):
+                refresh(store)
 
     return handle
 
 
 def _run_two_streams(spark: SparkSession, root: str, store: TableStore, refresh) -> None:
-    for feed, table in ((feeds.CLAIM_RECORDS, "claims_master"), (feeds.PAYMENT_RECORDS, "claims_payment")):
-        (upserts.feed_stream(spark, feeds.feed_path(root, feed), feed).writeStream
-         .foreachBatch(_with_refresh(store, feed, refresh))
-         .option("checkpointLocation", f"{store.root}/_checkpoints/{table}")
-         .trigger(availableNow=True).start().awaitTermination())
+    """Run both streams together; each refreshes the report after every batch."""
+    one_at_a_time = Lock()
+    running = [
+        upserts.feed_stream(spark, feeds.feed_path(root, feed), feed).writeStream
+        .foreachBatch(_with_refresh(store, feed, refresh, one_at_a_time))
+        .option("checkpointLocation", f"{store.root}/_checkpoints/{table}").trigger(availableNow=True).start()
+        for feed, table in ((feeds.CLAIM_RECORDS, "claims_master"), (feeds.PAYMENT_RECORDS, "claims_payment"))]
+    for query in running:
+        query.awaitTermination()
 
 
 def _stored_claims_and_payments(store: TableStore) -> ClaimsTables:
     return ClaimsTables({
-        "claims_master": lambda: store.read("claims_master"),
-        "claims_payment": lambda: store.read("claims_payment"),
+        "claims_master": lambda: upserts.current_rows(store, feeds.CLAIM_RECORDS),
+        "claims_payment": lambda: upserts.current_rows(store, feeds.PAYMENT_RECORDS),
     })
 
 

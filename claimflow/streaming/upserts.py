@@ -2,8 +2,9 @@
 
 Each stream reads the raw feed files of a folder as they land and, per
 micro-batch (``foreachBatch``), cleans the lines with the load's rules and
-merges them into the stored table with ``upsert_latest``: per key the later
-version by (received_at, src_file, src_line) wins, so
+stores the latest version of each key it brought under the batch's id. The
+table is the latest version per key over all batches, by (received_at,
+src_file, src_line), so
 
 * a line arriving out of order never overwrites a newer stored version,
 * replaying a micro-batch after a restart changes nothing, and
@@ -12,7 +13,7 @@ version by (received_at, src_file, src_line) wins, so
 
 Progress is checkpointed under the store, so a restart neither loses nor
 repeats a file. Rejected lines are appended to the store's quarantine under
-the micro-batch id, which makes a replayed batch overwrite its own rows.
+the micro-batch id; a batch that is stored already is not stored again.
 Procedure codes are appended the same way, exactly once per batch id.
 """
 
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimflow.functions.dates import utc_date, with_parsed_dates
 from claimflow.functions.text import canonical_key, is_missing, is_valid_key
-from claimflow.operators.latest import upsert_latest
+from claimflow.operators.latest import latest_by_key
 from claimflow.plans import load
 from claimflow.plans.load import DOCUMENT_ORDER
 from claimflow.sources import feeds
@@ -70,12 +71,18 @@ def _upsert_batch(store: TableStore, feed: str) -> Callable[[DataFrame, int], No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append("quarantine", load.rejected_lines(batch, feed, key), batch=f"{feed}-{batch_id}")
-        merged = upsert_latest(store.read(table), clean(batch), [key])
-        store.replace(table, merged)
+        store.append(table, latest_by_key(clean(batch), [key]), batch=str(batch_id))
 
     return handle
 
 
+def current_rows(store: TableStore, feed: str) -> DataFrame | None:
+    """The table of a feed as its stream has it now; None before the first batch."""
+    _, key, table, _ = FEED_SPECS[feed]
+    versions = store.read_appended(table)
+    return None if versions is None else latest_by_key(versions, [key])
+
+
 def start_feed_upsert(spark: SparkSession, folder: str, feed: str, store: TableStore,
                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream of one delimited feed into ``store``."""
@@ -88,8 +95,7 @@ def start_feed_upsert(spark: SparkSession, folder: str, feed: str, store: TableS
 
 
 def stored_table(store: TableStore, feed: str) -> DataFrame:
-    _, _, table, columns = FEED_SPECS[feed]
-    return store.read(table).select(*columns)
+    return current_rows(store, feed).select(*FEED_SPECS[feed][3])
 
 
 def run_feed_upsert(spark: SparkSession, folder: str, feed: str, store: TableStore | None = None,
@@ -107,9 +113,9 @@ def _document_batch(store: TableStore) -> Callable[[DataFrame, int], None]:
         store.append("quarantine", load.rejected_documents(batch), batch=f"documents-{batch_id}")
         docs = load.accepted_documents(batch).select(
             "claim_id", "diagnosis", "service_date", "provider", F.lit("USA").alias("country"), *DOCUMENT_ORDER)
-        store.replace("claim_details", upsert_latest(store.read("claim_details"), docs, ["claim_id"], DOCUMENT_ORDER))
+        store.append("claim_details", latest_by_key(docs, ["claim_id"], DOCUMENT_ORDER), batch=str(batch_id))
         stored = store.read_appended("procedure_codes")
-        # A replayed batch overwrites its own folder; its new ids stay above every other batch.
+        # A batch is stored once, with ids above those of every batch before it.
         top = stored.agg(F.max("code_id")).first()[0] if stored is not None else None
         store.append("procedure_codes", load.load_procedure_codes(batch, (top or 0) + 1), batch=f"{batch_id}-codes")
 
@@ -124,7 +130,7 @@ def run_document_ingest(spark: SparkSession, folder: str, store: TableStore | No
      .foreachBatch(_document_batch(store))
      .option("checkpointLocation", f"{store.root}/_checkpoints/claim_details")
      .trigger(availableNow=True).start().awaitTermination())
-    return store.read("claim_details").select(*load.CLAIM_DETAILS_COLUMNS)
+    return latest_by_key(store.read_appended("claim_details"), ["claim_id"], DOCUMENT_ORDER).select(*load.CLAIM_DETAILS_COLUMNS)
 
 
 # ---------------------------------------------------------------- alerts
@@ -145,12 +151,12 @@ def run_late_payment_alerts(spark: SparkSession, folder: str, store: TableStore
     store = store or TableStore.fresh(spark, "stream-alerts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append("late_payment_alerts", late_payment_alerts(batch), batch=str(batch_id))
+        line = ["src_file", "src_line"]  # a line repeated verbatim alerts once
+        alerts, stored = late_payment_alerts(batch).dropDuplicates(line), store.read_appended("late_payment_alerts")
+        store.append("late_payment_alerts", alerts if stored is None else alerts.join(stored, line, "left_anti"), batch=str(batch_id))
 
     (feed_stream(spark, folder, feeds.PAYMENT_RECORDS, files_per_batch).writeStream
      .foreachBatch(handle)
      .option("checkpointLocation", f"{store.root}/_checkpoints/late_payment_alerts")
      .trigger(availableNow=True).start().awaitTermination())
-    alerts = store.read_appended("late_payment_alerts")
-    # A line repeated verbatim (same file and line) alerts once.
-    return alerts.dropDuplicates(["src_file", "src_line"])
+    return store.read_appended("late_payment_alerts")

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimflow import jobs
+from claimflow.store import TableStore
 from claimflow.plans import analytics
 from claimflow.plans.tables import ClaimsTables
 from claimflow.sources import feeds
@@ -26,7 +27,7 @@ def test_merge_of_late_files_equals_full_load(spark, root):
     raw = feeds.read_claim_records(spark, root)
     full = rows(jobs.load_claims_master(spark, root))
     for cutoff in (dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)):
-        assert rows(analytics.merge_late_claim_files(raw, cutoff)) == full
+        assert rows(analytics.merge_late_claim_files(raw, TableStore.fresh(spark, "late"), cutoff)) == full
 
 
 def test_claims_as_of_after_last_arrival_equals_full_load(spark, root):
