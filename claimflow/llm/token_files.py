@@ -57,7 +57,8 @@ class Mixer:
         self.steps += 1
         self.two, self.one = self.after_two[self.slot], self.after_one[self.last]
         self.levels = (self.trust[0][self.last], self.trust[1][self.slot])
-        chance = np.clip(self.right / self.seen, 0.001, 0.98)
+        # Both guesses together leave the frequencies enough room for each id to have a share.
+        chance = np.clip(self.right / self.seen, 0.001, 0.93)
         self.a = (chance[1] * TOTAL).astype(np.int64)[self.levels[1]]
         self.b = self.a + ((TOTAL - self.a) * chance[0][self.levels[0]]).astype(np.int64)
 
@@ -110,7 +111,7 @@ def pack(ids: np.ndarray, n_ids: int) -> bytes:
     table[:len(ids)] = ids
     table = table.reshape(lanes, LANE_IDS)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words, filled = np.zeros((lanes, 2 * LANE_IDS + 8), "<u2"), np.zeros(lanes, np.int64)
+    words, filled = np.zeros((lanes, 5 * LANE_IDS + 8), "<u2"), np.zeros(lanes, np.int64)
     mixer, every = Mixer(n_ids, lanes), np.arange(lanes)
     live = np.arange(lanes * LANE_IDS).reshape(lanes, LANE_IDS) < len(ids)
 
