@@ -15,11 +15,12 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import bounded_sample, for_tasks
+from claimflow.llm.tables import bounded_sample, for_tasks, settled
 from claimflow.llm.words import count_words, letter_words
 
 DISCOUNT = 0.75
@@ -48,25 +49,26 @@ class ToxicityModel:
         ids = self.word_ids(text)
         return np.concatenate([[0], ids[:-1]]) * self.size + ids if len(ids) else ids
 
-    def learn(self, bigrams: np.ndarray, counts: np.ndarray) -> None:
-        """Fit both models to distinct ``bigrams`` and their ``counts`` (ordinary, toxic)."""
-        order = np.argsort(bigrams)
-        bigrams, counts = bigrams[order], counts[order].astype(float)
-        before, word = np.divmod(bigrams, self.size)
-        places = np.bincount(word, minlength=self.size) + 0.5
+    def learn(self, words: pd.DataFrame, contexts: pd.DataFrame, frequent: pd.DataFrame) -> None:
+        """Fit both models to bigram counts, ``ordinary`` and ``toxic``, as ``bigram_totals`` gives them."""
+        places = self._by_id(words, "kinds") + 0.5
         shared = places / places.sum()
-        contexts = np.bincount(before, counts.sum(1), self.size)
-        scale = DISCOUNT * np.bincount(before, minlength=self.size) / np.maximum(contexts, 1)
+        followed = self._by_id(contexts, "ordinary") + self._by_id(contexts, "toxic")
+        scale = DISCOUNT * self._by_id(contexts, "kinds") / np.maximum(followed, 1)
+        self.known = frequent["bigram"].to_numpy()
+        before, word = np.divmod(self.known, self.size)
         seen, single = [], []
-        for n in counts.T:
-            words = np.bincount(word, n, self.size)
-            kept = np.maximum(words - DISCOUNT, 0) / max(words.sum(), 1)
+        for label in ("ordinary", "toxic"):
+            counts = self._by_id(words, label)
+            kept = np.maximum(counts - DISCOUNT, 0) / max(counts.sum(), 1)
             single.append(kept + (1 - kept.sum()) * shared)
-            own = np.bincount(before, n, self.size)[before]
-            seen.append(np.maximum(n - DISCOUNT, 0) / np.maximum(own, 1) + scale[before] * single[-1][word])
+            own = self._by_id(contexts, label)[before]
+            seen.append(np.maximum(frequent[label].to_numpy() - DISCOUNT, 0) / np.maximum(own, 1) + scale[before] * single[-1][word])
         self.single = np.log(single[1] / single[0])
-        often = counts.sum(1) >= MIN_COUNT
-        self.known, self.ratio = bigrams[often], np.log(seen[1] / seen[0])[often]
+        self.ratio = np.log(seen[1] / seen[0])
+
+    def _by_id(self, totals: pd.DataFrame, column: str) -> np.ndarray:
+        return np.bincount(totals["id"].to_numpy(np.int64), totals[column].to_numpy(float), self.size)
 
     def features(self, text: str | None) -> np.ndarray:
         """1, the mean log ratio over the text, and the highest mean over stretches of it."""
@@ -93,11 +95,24 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.weights, -30, 30))))
 
 
+def bigram_totals(pairs: DataFrame, size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the models need of distinct (bigram, ordinary, toxic): totals by word, by the word before, and frequent bigrams.
+
+    ``kinds`` counts distinct bigrams. The two totals have at most ``size`` rows.
+    """
+    def by(word: Column) -> DataFrame:
+        return pairs.groupBy(word.alias("id")).agg(F.count("*").alias("kinds"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+    frequent = pairs.where(F.col("ordinary") + F.col("toxic") >= MIN_COUNT).orderBy("bigram")
+    return by(F.col("bigram") % size), by(F.floor(F.col("bigram") / size)), frequent
+
+
 def train_toxicity_model(labelled: DataFrame, max_documents: int = 16_000, min_count: int = MIN_COUNT) -> ToxicityModel | None:
     """Learn from ``text`` and ``toxic`` (0 or 1) of about ``max_documents`` rows.
 
-    Two thirds are counted, the others calibrate. Words are counted on the
-    executors. None if either class is missing from one of the two parts.
+    Two thirds are counted, the others calibrate. Words and bigrams are counted on
+    the executors, which send totals by word and frequent bigrams only. None if
+    either class is missing from one of the two parts.
     """
     rows = labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     rows = bounded_sample(rows, "doc_id", max_documents)
@@ -115,11 +130,12 @@ def train_toxicity_model(labelled: DataFrame, max_documents: int = 16_000, min_c
                 kinds, n = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(n * (1 - label)), pa.array(n * label)], names=["bigram", "ordinary", "toxic"])
 
-    pairs = (counted.mapInArrow(bigrams, "bigram long, ordinary long, toxic long").groupBy("bigram")
-             .agg(F.sum("ordinary").cast("int").alias("ordinary"), F.sum("toxic").cast("int").alias("toxic")).toPandas())
-    if not len(pairs) or not pairs["ordinary"].any() or not pairs["toxic"].any():
+    pairs = settled(counted.mapInArrow(bigrams, "bigram long, ordinary long, toxic long").groupBy("bigram")
+                    .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    words, contexts, often = (totals.toPandas() for totals in bigram_totals(pairs, model.size))
+    if not words["ordinary"].any() or not words["toxic"].any():
         return None
-    model.learn(pairs["bigram"].to_numpy(), pairs[["ordinary", "toxic"]].to_numpy())
+    model.learn(words, contexts, often)
     trained = for_tasks(rows, model)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +162,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     @F.pandas_udf("double")
     def scored(texts):
-        import pandas as pd
-
         return pd.Series([shared.value.score(t) for t in texts], dtype=float)
 
     return docs.withColumn("score", scored("text"))
