@@ -138,6 +138,10 @@ def policy_loss_ratio(spark: SparkSession, root: str) -> DataFrame:
     return analytics.policy_loss_ratio(_tables(spark, root))
 
 
+def procedure_code_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.procedure_code_pairs(_tables(spark, root))
+
+
 def procedure_code_frequency(spark: SparkSession, root: str) -> DataFrame:
     return analytics.procedure_code_frequency(_tables(spark, root))
 

@@ -46,7 +46,7 @@ def claim_payment_reconciliation(t: ClaimsTables) -> DataFrame:
         F.count_if(~F.coalesce(F.col("payment_status").isin("Paid", "Pending", "Rejected"), F.lit(False)))
         .alias("other_status_payments"),
     )
-    rows = reports.claims(t).select("claim_id", "claim_amount").join(per_claim, "claim_id", "left")
+    rows = reports.claims(t, "claim_id", "claim_amount").join(per_claim, "claim_id", "left")
     zero = F.lit(0.0)
     return rows.select(
         "claim_id", "claim_amount",
@@ -93,7 +93,7 @@ def policy_loss_ratio(t: ClaimsTables) -> DataFrame:
 def procedure_code_frequency(t: ClaimsTables) -> DataFrame:
     """How often each code is billed per claim type, with the amount of the claims carrying it."""
     rows = t.procedure_codes.select("claim_id", "procedure_code").join(
-        reports.claims(t).select("claim_id", "claim_type", "claim_amount"), "claim_id", "inner")
+        reports.claims(t, "claim_id", "claim_type", "claim_amount"), "claim_id", "inner")
     per_claim = rows.groupBy("procedure_code", "claim_type", "claim_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.first("claim_amount").alias("_amount"))
     return per_claim.groupBy("procedure_code", "claim_type").agg(
@@ -101,6 +101,20 @@ def procedure_code_frequency(t: ClaimsTables) -> DataFrame:
         F.sum("_amount").alias("total_claim_amount"))
 
 
+def procedure_code_pairs(t: ClaimsTables, min_claims: int = 2) -> DataFrame:
+    """Codes billed together on at least ``min_claims`` claims, with their share of all claims that have a code.
+
+    Claims with the same set of codes are counted together before sets are expanded into pairs.
+    """
+    by_claim = t.procedure_codes.groupBy("claim_id").agg(F.sort_array(F.collect_set("procedure_code")).alias("codes"))
+    by_set = by_claim.groupBy("codes").agg(F.count("*").alias("claims"))
+    first = by_set.select("codes", "claims", F.posexplode("codes").alias("place", "code_a"))
+    pairs = first.select("code_a", F.explode(F.slice("codes", F.col("place") + 2, F.size("codes"))).alias("code_b"), "claims")
+    total = by_set.agg(F.sum("claims")).scalar()
+    return (pairs.groupBy("code_a", "code_b").agg(F.sum("claims").alias("claims")).where(F.col("claims") >= min_claims)
+            .withColumn("support", F.col("claims") / total))
+
+
 def _claims_with_details(t: ClaimsTables) -> DataFrame:
     return reports.claims(t).join(reports.details(t), "claim_id", "inner")
 
@@ -129,7 +143,7 @@ def provider_claim_profile(t: ClaimsTables) -> DataFrame:
 
 def top_discrepancy_claims(t: ClaimsTables, k: int = 10) -> DataFrame:
     """Per region, the k claims whose amount departs most from their type-region mean."""
-    claims = (reports.fraud_features(t)
+    claims = (reports.fraud_rows(t)
               .select("region", "claim_id", "claim_type", "claim_amount", "claim_amount_discrepancy")
               .filter(F.col("claim_amount_discrepancy").isNotNull())
               .dropDuplicates(["claim_id"]))
@@ -235,7 +249,7 @@ def claim_settlement_times(t: ClaimsTables) -> DataFrame:
         F.min("payment_date").alias("first_paid_date"), F.max("payment_date").alias("last_paid_date"),
         F.count(F.lit(1)).alias("paid_payments"),
         F.coalesce(F.sum("payment_amount"), F.lit(0.0)).alias("paid_amount"))
-    rows = reports.claims(t).select("claim_id", "claim_date").join(paid, "claim_id", "inner")
+    rows = reports.claims(t, "claim_id", "claim_date").join(paid, "claim_id", "inner")
     return rows.select("claim_id", "claim_date", "first_paid_date", "last_paid_date",
                        days_between("first_paid_date", "claim_date").alias("days_to_first_payment"),
                        "paid_payments", "paid_amount")
@@ -332,7 +346,7 @@ def approx_distinct_customers_by_region(t: ClaimsTables, rsd: float = 0.01) -> D
 def approx_premium_quartile_cuts(t: ClaimsTables, accuracy: int = 10000) -> DataFrame:
     """Premium quartile cuts with rank error at most n / accuracy."""
     quantiles = [0.25, 0.5, 0.75]
-    p = reports.policies(t).select("premium_amount").filter(F.col("premium_amount").isNotNull())
+    p = reports.policies(t, "premium_amount").filter(F.col("premium_amount").isNotNull())
     agg = p.agg(F.percentile_approx("premium_amount", quantiles, accuracy).alias("_cuts"),
                 F.count(F.lit(1)).alias("values"))
     return agg.select(F.posexplode("_cuts").alias("_i", "cut"), "values").select(
@@ -374,7 +388,7 @@ def sampled_claim_audit(t: ClaimsTables, per_stratum: int = 20, seed: int | None
     two-stage top-k, so no stratum is sorted whole in one task.
     """
     seed = random.getrandbits(62) if seed is None else seed
-    claims = reports.claims(t).select("claim_id", "region", "claim_type", "claim_amount", "claim_date")
+    claims = reports.claims(t, "claim_id", "region", "claim_type", "claim_amount", "claim_date")
     sizes = claims.groupBy("region", "claim_type").agg(F.count(F.lit(1)).alias("stratum_claims"))
     keyed = claims.withColumn("_h", F.xxhash64(F.lit(seed), "claim_id"))
     strata = keyed.withColumn("_s", F.struct("region", "claim_type"))

@@ -11,6 +11,8 @@ runs Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,19 +99,24 @@ def clean_premium_lines(raw: DataFrame) -> DataFrame:
     return df.select(*POLICY_PREMIUM_COLUMNS, *VERSION_ORDER)
 
 
-def load_claims_master(raw: DataFrame) -> DataFrame:
+def _latest(lines: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = VERSION_ORDER) -> DataFrame:
+    """The latest line per ``key`` with ``columns`` only, so that no other is read, parsed or shuffled."""
+    return latest_by_key(lines.select(*dict.fromkeys([key, *columns, *order])), [key], order)
+
+
+def load_claims_master(raw: DataFrame, columns: Sequence[str] = CLAIMS_MASTER_COLUMNS) -> DataFrame:
     """claims_master: one row per claim, the latest line winning (file columns kept)."""
-    return latest_by_key(clean_claim_lines(raw), ["claim_id"])
+    return _latest(clean_claim_lines(raw), "claim_id", columns)
 
 
-def load_claims_payment(raw: DataFrame) -> DataFrame:
+def load_claims_payment(raw: DataFrame, columns: Sequence[str] = CLAIMS_PAYMENT_COLUMNS) -> DataFrame:
     """claims_payment: one row per payment, the latest line winning (file columns kept)."""
-    return latest_by_key(clean_payment_lines(raw), ["payment_id"])
+    return _latest(clean_payment_lines(raw), "payment_id", columns)
 
 
-def load_policy_premium(raw: DataFrame) -> DataFrame:
+def load_policy_premium(raw: DataFrame, columns: Sequence[str] = POLICY_PREMIUM_COLUMNS) -> DataFrame:
     """policy_premium: one row per policy, the latest line winning (file columns kept)."""
-    return latest_by_key(clean_premium_lines(raw), ["policy_id"])
+    return _latest(clean_premium_lines(raw), "policy_id", columns)
 
 
 def rejected_lines(raw: DataFrame, source_table: str, key: str) -> DataFrame:
@@ -208,13 +215,13 @@ def accepted_documents(raw: DataFrame) -> DataFrame:
     return parse_documents(raw).filter(F.col("reason").isNull()).drop("reason")
 
 
-def load_claim_details(raw: DataFrame) -> DataFrame:
+def load_claim_details(raw: DataFrame, columns: Sequence[str] = CLAIM_DETAILS_COLUMNS) -> DataFrame:
     """claim_details: one row per claim, the latest accepted document winning."""
     docs = accepted_documents(raw).select(
         "claim_id", "diagnosis", "service_date", "provider",
         F.lit("USA").alias("country"), *DOCUMENT_ORDER,
     )
-    return latest_by_key(docs, ["claim_id"], DOCUMENT_ORDER)
+    return _latest(docs, "claim_id", columns, DOCUMENT_ORDER)
 
 
 def procedure_code_rows(raw: DataFrame) -> DataFrame:

@@ -37,25 +37,26 @@ from claimflow.plans.load import (
     POLICY_PREMIUM_COLUMNS,
 )
 from claimflow.plans.tables import ClaimsTables
+from claimflow.store import written_once
 
 # Stand-in key so that a null customer forms one group in joins.
 NULL_GROUP = "\u0000"
 
 
-def claims(t: ClaimsTables) -> DataFrame:
-    return t.claims_master.select(*CLAIMS_MASTER_COLUMNS)
+def claims(t: ClaimsTables, *columns: str) -> DataFrame:
+    return t.select("claims_master", *(columns or CLAIMS_MASTER_COLUMNS))
 
 
-def payments(t: ClaimsTables) -> DataFrame:
-    return t.claims_payment.select(*CLAIMS_PAYMENT_COLUMNS)
+def payments(t: ClaimsTables, *columns: str) -> DataFrame:
+    return t.select("claims_payment", *(columns or CLAIMS_PAYMENT_COLUMNS))
 
 
-def policies(t: ClaimsTables) -> DataFrame:
-    return t.policy_premium.select(*POLICY_PREMIUM_COLUMNS)
+def policies(t: ClaimsTables, *columns: str) -> DataFrame:
+    return t.select("policy_premium", *(columns or POLICY_PREMIUM_COLUMNS))
 
 
-def details(t: ClaimsTables) -> DataFrame:
-    return t.claim_details.select(*CLAIM_DETAILS_COLUMNS)
+def details(t: ClaimsTables, *columns: str) -> DataFrame:
+    return t.select("claim_details", *(columns or CLAIM_DETAILS_COLUMNS))
 
 
 def payments_with_claims(t: ClaimsTables, pay: DataFrame, clm: DataFrame) -> DataFrame:
@@ -101,13 +102,19 @@ def fraud_base(t: ClaimsTables) -> DataFrame:
 
 
 def fraud_features(t: ClaimsTables) -> DataFrame:
-    """Fraud indicators for every payment whose claim has details and a policy.
+    """Fraud indicators for every payment whose claim has details and a policy, largest claims first."""
+    # The payments of one claim tie in amount; further columns let the sort divide them.
+    return fraud_rows(t).orderBy(F.desc_nulls_first("claim_amount"), "claim_id", "payment_date", "payment_amount")
+
+
+def fraud_rows(t: ClaimsTables) -> DataFrame:
+    """The rows of ``fraud_features`` in any order.
 
     Customer payment counts and the peer means are computed over all base
     rows, before rows with a null claim type, region or provider are left
-    out of the output.
+    out of the output. The joined rows have four readers and are written once.
     """
-    base = fraud_base(t).withColumn("_cust", F.coalesce("customer_id", F.lit(NULL_GROUP)))
+    base = written_once(fraud_base(t), "payments-in-context").withColumn("_cust", F.coalesce("customer_id", F.lit(NULL_GROUP)))
 
     status_counts = base.groupBy("_cust").agg(
         F.count_if(F.col("payment_status") == "Paid").alias("no_of_payments_completed"),
@@ -126,7 +133,7 @@ def fraud_features(t: ClaimsTables) -> DataFrame:
             .join(provider_mean, ["provider"], "inner"))
 
     premium = F.col("premium_amount")
-    out = rows.select(
+    return rows.select(
         *[c for c in FRAUD_FEATURE_COLUMNS[:19]],
         diagnosis_mismatch("claim_type", "diagnosis").alias("is_claim_type_and_diagnosis_mismatch"),
         age_band("customer_age").alias("age_group"),
@@ -142,16 +149,15 @@ def fraud_features(t: ClaimsTables) -> DataFrame:
         F.abs(F.col("claim_amount") - F.col("_type_region_mean")).alias("claim_amount_discrepancy"),
         (F.col("_provider_mean") - overall_mean).alias("provider_claim_amount_deviation"),
     )
-    # The payments of one claim tie in amount; further columns let the sort divide them.
-    return out.orderBy(F.desc_nulls_first("claim_amount"), "claim_id", "payment_date", "payment_amount")
 
 
 # ---------------------------------------------------------------- customer retention
 
 def customer_retention(t: ClaimsTables) -> DataFrame:
     """Claim history per claim customer over payments joined to claims and policies."""
-    rows = payments_with_claims(t, payments(t).drop("payment_id"), claims(t))
-    rows = claims_with_policies(t, rows, policies(t).drop("customer_id"))
+    rows = payments_with_claims(t, payments(t, "claim_id", "payment_status"), claims(
+        t, "claim_id", "policy_id", "customer_id", "claim_date", "claim_amount", "claim_type", "policy_start_date", "policy_end_date"))
+    rows = claims_with_policies(t, rows, policies(t, "policy_id", "premium_amount"))
     status = F.col("payment_status")
     agg = rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_claims"),
@@ -187,8 +193,8 @@ def processing_base(t: ClaimsTables) -> DataFrame:
     """One row per payment matched to a claim, with processing_time_days."""
     rows = payments_with_claims(
         t,
-        payments(t).select("claim_id", "payment_date", "payment_status"),
-        claims(t).select("claim_id", "claim_type", "region", "claim_amount", "claim_date"),
+        payments(t, "claim_id", "payment_date", "payment_status"),
+        claims(t, "claim_id", "claim_type", "region", "claim_amount", "claim_date"),
     )
     return rows.withColumn("processing_time_days", days_between("payment_date", "claim_date"))
 
@@ -238,9 +244,9 @@ def policy_segments(t: ClaimsTables) -> DataFrame:
     """Claim-to-premium statistics over six policy dimensions."""
     rows = claims_with_policies(
         t,
-        claims(t).select("policy_id", "region", "customer_age", "customer_gender", "claim_amount",
-                         "policy_start_date", "policy_end_date"),
-        policies(t).select("policy_id", "premium_amount", "payment_frequency"),
+        claims(t, "policy_id", "region", "customer_age", "customer_gender", "claim_amount", "policy_start_date",
+               "policy_end_date"),
+        policies(t, "policy_id", "premium_amount", "payment_frequency"),
     )
     d = days_between("policy_end_date", "policy_start_date")
     keyed = rows.select(
@@ -273,12 +279,11 @@ def policy_segments(t: ClaimsTables) -> DataFrame:
 
 def regional_insights(t: ClaimsTables) -> DataFrame:
     """Volume, share, outcome amounts, subscriptions and demographics per region and type."""
-    clm = claims(t).select("claim_id", "policy_id", "region", "claim_type", "claim_amount",
-                           "customer_age", "customer_gender", "policy_start_date", "policy_end_date")
-    pay = payments(t).select("claim_id", "payment_amount", "payment_status")
+    clm = claims(t, "claim_id", "policy_id", "region", "claim_type", "claim_amount", "customer_age", "customer_gender",
+                 "policy_start_date", "policy_end_date")
+    pay = payments(t, "claim_id", "payment_amount", "payment_status")
     rows = claims_left_join_payments(t, clm, pay)
-    rows = claims_with_policies(t, rows, policies(t).select("policy_id", "premium_amount",
-                                                           "payment_frequency"), how="left")
+    rows = claims_with_policies(t, rows, policies(t, "policy_id", "premium_amount", "payment_frequency"), how="left")
     status, amount, freq = F.col("payment_status"), F.col("payment_amount"), F.col("payment_frequency")
     premium = F.col("premium_amount")
 
@@ -317,8 +322,6 @@ def regional_insights(t: ClaimsTables) -> DataFrame:
 
 # ---------------------------------------------------------------- premiums
 
-PREMIUM_SUMMARY_COLUMNS = ("premium_bucket", "policy_count", "avg_premium", "min_premium", "max_premium")
-
 
 def _premium_summary(banded: DataFrame) -> DataFrame:
     p = F.col("premium_amount")
@@ -330,7 +333,7 @@ def _premium_summary(banded: DataFrame) -> DataFrame:
 
 def premium_quartiles(t: ClaimsTables) -> DataFrame:
     """Premium summary per quartile band, cut at the continuous 25th/50th/75th percentiles."""
-    pol = policies(t).select("premium_amount")
+    pol = policies(t, "premium_amount")
     cuts = pol.agg(F.percentile("premium_amount", [0.25, 0.5, 0.75])).scalar()
     p = F.col("premium_amount")
     banded = pol.withColumn("_cuts", cuts).select(

@@ -9,6 +9,7 @@ the tables and columns it uses.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,19 +18,26 @@ from claimflow.sources import feeds
 
 
 class ClaimsTables:
-    """Lazily built claims tables: each is planned on first use only."""
+    """Lazily built claims tables: each is planned on first use only.
+
+    A builder may be given the columns that are wanted; it may return more.
+    """
 
     TABLES = ("claims_master", "claims_payment", "policy_premium", "claim_details", "procedure_codes")
 
-    def __init__(self, builders: dict[str, Callable[[], DataFrame]], raw: dict[str, DataFrame] | None = None):
+    def __init__(self, builders: dict[str, Callable[..., DataFrame]], raw: dict[str, DataFrame] | None = None):
         self._builders = builders
-        self._built: dict[str, DataFrame] = {}
+        self._built: dict[tuple[str, ...], DataFrame] = {}
         self.raw = dict(raw or {})
 
-    def _table(self, name: str) -> DataFrame:
-        if name not in self._built:
-            self._built[name] = self._builders[name]()
-        return self._built[name]
+    def _table(self, name: str, *columns: str) -> DataFrame:
+        if (name, *columns) not in self._built:
+            self._built[name, *columns] = self._builders[name](*([columns] if columns else []))
+        return self._built[name, *columns]
+
+    def select(self, name: str, *columns: str) -> DataFrame:
+        """Some columns of a table. Derived from feeds, the others are neither read nor parsed."""
+        return self._table(name, *columns).select(*columns)
 
     @property
     def claims_master(self) -> DataFrame:
@@ -60,10 +68,10 @@ class ClaimsTables:
     def from_raw(cls, raw: dict[str, DataFrame]) -> "ClaimsTables":
         docs = raw[feeds.CLAIM_DOCUMENTS]
         return cls({
-            "claims_master": lambda: load.load_claims_master(raw[feeds.CLAIM_RECORDS]),
-            "claims_payment": lambda: load.load_claims_payment(raw[feeds.PAYMENT_RECORDS]),
-            "policy_premium": lambda: load.load_policy_premium(raw[feeds.PREMIUM_RECORDS]),
-            "claim_details": lambda: load.load_claim_details(docs),
+            "claims_master": partial(load.load_claims_master, raw[feeds.CLAIM_RECORDS]),
+            "claims_payment": partial(load.load_claims_payment, raw[feeds.PAYMENT_RECORDS]),
+            "policy_premium": partial(load.load_policy_premium, raw[feeds.PREMIUM_RECORDS]),
+            "claim_details": partial(load.load_claim_details, docs),
             "procedure_codes": lambda: load.load_procedure_codes(docs),
         }, raw)
 
@@ -71,9 +79,9 @@ class ClaimsTables:
     def from_store(cls, store) -> "ClaimsTables":
         """The tables a load wrote into a ``TableStore``."""
         return cls({
-            "claims_master": lambda: store.read("claims_master"),
-            "claims_payment": lambda: store.read("claims_payment"),
-            "policy_premium": lambda: store.read("policy_premium"),
-            "claim_details": lambda: store.read("claim_details"),
+            "claims_master": lambda *_: store.read("claims_master"),
+            "claims_payment": lambda *_: store.read("claims_payment"),
+            "policy_premium": lambda *_: store.read("policy_premium"),
+            "claim_details": lambda *_: store.read("claim_details"),
             "procedure_codes": lambda: store.read_appended("procedure_codes"),
         })

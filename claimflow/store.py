@@ -86,3 +86,10 @@ class TableStore:
         """All batches of an appended table, or None when it has none yet."""
         batches = self._attempts(table, "batch")
         return self.spark.read.parquet(*batches.values()) if batches else None
+
+
+def written_once(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the session's shared folder and read back, for jobs that read them several times."""
+    store = TableStore.fresh(rows.sparkSession, name)
+    store.replace("rows", rows)
+    return store.read("rows")

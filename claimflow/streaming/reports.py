@@ -52,8 +52,8 @@ def _run_two_streams(spark: SparkSession, root: str, store: TableStore, refresh)
 
 def _stored_claims_and_payments(store: TableStore) -> ClaimsTables:
     return ClaimsTables({
-        "claims_master": lambda: upserts.current_rows(store, feeds.CLAIM_RECORDS),
-        "claims_payment": lambda: upserts.current_rows(store, feeds.PAYMENT_RECORDS),
+        "claims_master": lambda *_: upserts.current_rows(store, feeds.CLAIM_RECORDS),
+        "claims_payment": lambda *_: upserts.current_rows(store, feeds.PAYMENT_RECORDS),
     })
 
 
@@ -71,8 +71,8 @@ def run_processing_time_by_region(spark: SparkSession, root: str, store: TableSt
 
 def customer_status_counts(t: ClaimsTables) -> DataFrame:
     """Paid, pending, rejected and all payments per claim customer (non-null customers only)."""
-    rows = reports.payments_with_claims(t, reports.payments(t).select("claim_id", "payment_status"),
-                                        reports.claims(t).select("claim_id", "customer_id"))
+    rows = reports.payments_with_claims(t, reports.payments(t, "claim_id", "payment_status"),
+                                        reports.claims(t, "claim_id", "customer_id"))
     status = F.col("payment_status")
     return (rows.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count_if(status == "Paid").alias("paid_payments"),
