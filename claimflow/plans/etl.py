@@ -18,7 +18,7 @@ from claimflow.plans import load, reports
 from claimflow.plans.audits import quarantine_rejected_records
 from claimflow.plans.load import DOCUMENT_ORDER
 from claimflow.plans.tables import ClaimsTables
-from claimflow.sources import feeds
+from claimflow.sources import feeds, files
 from claimflow.store import TableStore
 
 TABLE_ORDER = ("claims_master", "claims_payment", "policy_premium", "claim_details", "procedure_codes")
@@ -107,6 +107,40 @@ def claims_etl(spark: SparkSession, root: str, runs: int = 1, store: TableStore
     return table_counts(spark, store)
 
 
+def load_files(spark: SparkSession, claims: str, payments: str, premiums: str, documents: str, store: TableStore) -> None:
+    """Run the load from folders of delimited extracts and of JSON documents, one per file."""
+    run_load(spark, {
+        feeds.CLAIM_RECORDS: files.read_extracts(spark, claims, feeds.CLAIM_RECORDS),
+        feeds.PAYMENT_RECORDS: files.read_extracts(spark, payments, feeds.PAYMENT_RECORDS),
+        feeds.PREMIUM_RECORDS: files.read_extracts(spark, premiums, feeds.PREMIUM_RECORDS),
+        feeds.CLAIM_DOCUMENTS: files.read_document_files(spark, documents)}, store)
+
+
+def stored_profile(store: TableStore) -> DataFrame:
+    """Rows, values and distinct values of every column of the five stored tables.
+
+    Equal values are counted together first, so one that fills a column is no
+    burden to any task.
+    """
+    parts = []
+    for table in TABLE_ORDER:
+        stored = store.read_appended(table) if table == "procedure_codes" else store.read(table)
+        columns = TABLE_COLUMNS.get(table, load.PROCEDURE_CODES_COLUMNS)
+        # Adding zero makes a negative zero equal to a positive one.
+        texts = [(F.col(c) + 0.0 if stored.schema[c].dataType.typeName() == "double" else F.col(c)).cast("string") for c in columns]
+        cells = stored.select(F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), t.alias("value")) for c, t in zip(columns, texts)))).alias("cell"))
+        counted = cells.groupBy("cell.column_name", "cell.value").agg(F.count("*").alias("n")).groupBy("column_name").agg(
+            F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
+            F.count("value").alias("distinct_values"))
+        names = store.spark.createDataFrame([(table, c) for c in columns], "table_name string, column_name string")
+        parts.append(names.join(counted, "column_name", "left").select("table_name", "column_name", *(
+            F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("row_count", "non_null", "distinct_values"))))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 REPORTS = ("fraud_features", "customer_retention", "processing_time", "processing_time_by_region",
            "policy_segments", "regional_insights", "premium_quartiles", "premium_ranges")
 
