@@ -73,9 +73,12 @@ class Mixer:
 
     def ids_at(self, place: np.ndarray) -> np.ndarray:
         """The id in whose share of TOTAL each place lies."""
-        share = ((np.maximum(place - self.b, 0) + 1 << _FREQUENCY_BITS) - 1) // (TOTAL - self.b)
-        other = np.searchsorted(self.upto, share, side="right") - 1
-        return np.where(place < self.a, self.two, np.where(place < self.b, self.one, other))
+        ids = np.where(place < self.a, self.two, self.one)
+        other = np.flatnonzero(place >= self.b)
+        b = self.b[other]
+        share = ((place[other] - b + 1 << _FREQUENCY_BITS) - 1) // (TOTAL - b)
+        ids[other] = np.searchsorted(self.upto, share, side="right") - 1
+        return ids
 
     def learn(self, ids: np.ndarray, live: np.ndarray) -> None:
         for k, (guess, table, at) in enumerate(((self.one, self.after_one, self.last), (self.two, self.after_two, self.slot))):
@@ -104,16 +107,21 @@ def _shifted(low: np.ndarray, width: np.ndarray, lanes: np.ndarray) -> np.ndarra
     return lanes[same | narrow]
 
 
+def _live(lanes: int, length: int) -> np.ndarray:
+    """Which lanes (columns) hold one of the ``length`` ids at each step (rows)."""
+    return np.arange(LANE_IDS)[:, None] + np.arange(lanes) * LANE_IDS < length
+
+
 def pack(ids: np.ndarray, n_ids: int) -> bytes:
     """Code ``ids`` (each below ``n_ids``) as one block."""
     lanes = -(-len(ids) // LANE_IDS)
     table = np.zeros(lanes * LANE_IDS, np.int64)
     table[:len(ids)] = ids
-    table = table.reshape(lanes, LANE_IDS)
+    table = np.ascontiguousarray(table.reshape(lanes, LANE_IDS).T)  # a row holds what all lanes code in one step
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     words, filled = np.zeros((lanes, 5 * LANE_IDS + 8), "<u2"), np.zeros(lanes, np.int64)
     mixer, every = Mixer(n_ids, lanes), np.arange(lanes)
-    live = np.arange(lanes * LANE_IDS).reshape(lanes, LANE_IDS) < len(ids)
+    live = _live(lanes, len(ids))
 
     def put(at: np.ndarray) -> None:
         words[at, filled[at]] = low[at] >> np.uint64(48)
@@ -122,7 +130,7 @@ def pack(ids: np.ndarray, n_ids: int) -> bytes:
 
     for step in range(LANE_IDS):
         mixer.predict()
-        start, length = mixer.interval(table[:, step])
+        start, length = mixer.interval(table[step])
         unit = width >> np.uint64(TOTAL_BITS)
         low += unit * start.astype(np.uint64)
         width = unit * length.astype(np.uint64)
@@ -131,7 +139,7 @@ def pack(ids: np.ndarray, n_ids: int) -> bytes:
             put(out)
             width[out] <<= np.uint64(16)
             out = _shifted(low, width, out)
-        mixer.learn(table[:, step], live[:, step])
+        mixer.learn(table[step], live[step])
     for _ in range(4):
         put(every)
     used = np.arange(words.shape[1]) < filled[:, None]
@@ -148,8 +156,8 @@ def unpack(block: bytes, length: int, n_ids: int) -> np.ndarray:
     for _ in range(4):
         code = code << np.uint64(16) | words[at]
         at += 1
-    mixer, table, every = Mixer(n_ids, lanes), np.zeros((lanes, LANE_IDS), np.int64), np.arange(lanes)
-    live = np.arange(lanes * LANE_IDS).reshape(lanes, LANE_IDS) < length
+    mixer, table, every = Mixer(n_ids, lanes), np.zeros((LANE_IDS, lanes), np.int64), np.arange(lanes)
+    live = _live(lanes, length)
     for step in range(LANE_IDS):
         mixer.predict()
         unit = width >> np.uint64(TOTAL_BITS)
@@ -164,9 +172,9 @@ def unpack(block: bytes, length: int, n_ids: int) -> np.ndarray:
             width[out] <<= np.uint64(16)
             at[out] += 1
             out = _shifted(low, width, out)
-        table[:, step] = ids
-        mixer.learn(ids, live[:, step])
-    return table.reshape(-1)[:length]
+        table[step] = ids
+        mixer.learn(ids, live[step])
+    return table.T.reshape(-1)[:length]
 
 
 BLOCKS = "part int, block int, n_ids long, doc_ids array<long>, lengths array<int>, crc32 long, payload binary"
