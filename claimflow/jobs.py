@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.plans import analytics, audits, etl, load, reports
+from claimflow.plans import analytics, audits, etl, load, rejection, reports
 from claimflow.plans.tables import ClaimsTables
 from claimflow.sources import feeds
 from claimflow.store import TableStore
@@ -222,6 +222,10 @@ def sampled_claim_audit(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sampled_claim_audit(_tables(spark, root))
 
 
+def payment_rejection_model(spark: SparkSession, root: str) -> DataFrame:
+    return rejection.payment_rejection_model(_tables(spark, root))
+
+
 # ---------------------------------------------------------------- stored load
 
 def claims_etl(spark: SparkSession, root: str) -> DataFrame:
