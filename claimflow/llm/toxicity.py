@@ -1,9 +1,10 @@
 """Toxicity by two Kneser-Ney models, one of toxic and one of ordinary documents.
 
-Both are bigram models with absolute discounting. What the discount frees goes to
-a backoff distribution that they share: in how many different places a word
-occurs in either class. How much a bigram leaves to its word is counted over both
-as well. A rare expression therefore hardly speaks for one class.
+Both are bigram models with absolute discounting over all words and bigrams, rare
+ones included. What the discount frees goes to a backoff distribution that they
+share: in how many of the two classes a word or bigram occurs. An expression seen
+once therefore speaks softly for its class, one seen ten times clearly, and one
+never seen for neither.
 The length-normalised difference of the two log-likelihoods, over the whole text
 and over its most toxic stretch, is turned into a probability by a logistic
 regression on documents that the word counts haven't seen.
@@ -25,8 +26,6 @@ from claimflow.llm.words import count_words, letter_words
 
 DISCOUNT = 0.75
 STRETCHES = (1, 8, 40)
-#: Words and bigrams seen less often speak only through what both models share.
-MIN_COUNT = 30
 
 
 class ToxicityModel:
@@ -49,26 +48,31 @@ class ToxicityModel:
         ids = self.word_ids(text)
         return np.concatenate([[0], ids[:-1]]) * self.size + ids if len(ids) else ids
 
-    def learn(self, words: pd.DataFrame, contexts: pd.DataFrame, frequent: pd.DataFrame) -> None:
-        """Fit both models to bigram counts, ``ordinary`` and ``toxic``, as ``bigram_totals`` gives them."""
-        places = self._by_id(words, "kinds") + 0.5
-        shared = places / places.sum()
-        followed = self._by_id(contexts, "ordinary") + self._by_id(contexts, "toxic")
-        scale = DISCOUNT * self._by_id(contexts, "kinds") / np.maximum(followed, 1)
-        self.known = frequent["bigram"].to_numpy()
-        before, word = np.divmod(self.known, self.size)
-        seen, single = [], []
-        for label in ("ordinary", "toxic"):
-            counts = self._by_id(words, label)
-            kept = np.maximum(counts - DISCOUNT, 0) / max(counts.sum(), 1)
-            single.append(kept + (1 - kept.sum()) * shared)
-            own = self._by_id(contexts, label)[before]
-            seen.append(np.maximum(frequent[label].to_numpy() - DISCOUNT, 0) / np.maximum(own, 1) + scale[before] * single[-1][word])
+    def learn(self, words: pd.DataFrame, contexts: pd.DataFrame) -> None:
+        """Fit single words to totals, ``ordinary`` and ``toxic``, as ``bigram_totals`` gives them."""
+        counts = self._by_id(words)
+        sizes = counts.sum(1, keepdims=True)
+        shared = DISCOUNT * np.maximum((counts > 0).sum(0), 1) / sizes.sum()
+        single = np.maximum(counts - DISCOUNT, 0) / sizes + shared
         self.single = np.log(single[1] / single[0])
-        self.ratio = np.log(seen[1] / seen[0])
+        self.leaning = single / ((sizes * single).sum(0) / sizes.sum())  # of a word towards each class
+        self.followed = self._by_id(contexts)
 
-    def _by_id(self, totals: pd.DataFrame, column: str) -> np.ndarray:
-        return np.bincount(totals["id"].to_numpy(np.int64), totals[column].to_numpy(float), self.size)
+    def bigram_ratios(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Log-likelihood ratios of bigrams with these ``counts`` (class, bigram)."""
+        before, word = np.divmod(bigrams, self.size)
+        followed = self.followed[:, before]
+        shared = DISCOUNT * (counts > 0).sum(0) / followed.sum(0)
+        seen = np.maximum(counts - DISCOUNT, 0) / np.maximum(followed, 1) + shared * self.leaning[:, word]
+        return np.log(seen[1] / seen[0]).astype(np.float32)
+
+    def keep(self, bigrams: np.ndarray, ratios: np.ndarray) -> None:
+        """Take the ratios of all ``bigrams``, which are in order; what they were computed from goes."""
+        self.known, self.ratio = bigrams, ratios
+        del self.leaning, self.followed
+
+    def _by_id(self, totals: pd.DataFrame) -> np.ndarray:
+        return np.stack([np.bincount(totals["id"].to_numpy(np.int64), totals[c].to_numpy(float), self.size) for c in ("ordinary", "toxic")])
 
     def features(self, text: str | None) -> np.ndarray:
         """1, the mean log ratio over the text, and the highest mean over stretches of it."""
@@ -95,32 +99,28 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.weights, -30, 30))))
 
 
-def bigram_totals(pairs: DataFrame, size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What the models need of distinct (bigram, ordinary, toxic): totals by word, by the word before, and frequent bigrams.
-
-    ``kinds`` counts distinct bigrams. The two totals have at most ``size`` rows.
-    """
+def bigram_totals(pairs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Totals of distinct (bigram, ordinary, toxic) by word and by the word before, at most ``size`` rows each."""
     def by(word: Column) -> DataFrame:
-        return pairs.groupBy(word.alias("id")).agg(F.count("*").alias("kinds"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+        return pairs.groupBy(word.alias("id")).agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
-    frequent = pairs.where(F.col("ordinary") + F.col("toxic") >= MIN_COUNT).orderBy("bigram")
-    return by(F.col("bigram") % size), by(F.floor(F.col("bigram") / size)), frequent
+    return by(F.col("bigram") % size), by(F.expr(f"bigram div {size}"))
 
 
-def train_toxicity_model(labelled: DataFrame, max_documents: int = 16_000, min_count: int = MIN_COUNT) -> ToxicityModel | None:
+def train_toxicity_model(labelled: DataFrame, max_documents: int = 16_000) -> ToxicityModel | None:
     """Learn from ``text`` and ``toxic`` (0 or 1) of about ``max_documents`` rows.
 
-    Two thirds are counted, the others calibrate. Words and bigrams are counted on
-    the executors, which send totals by word and frequent bigrams only. None if
-    either class is missing from one of the two parts.
+    Two thirds are counted, the others calibrate. Bigrams are counted and weighed
+    on the executors, which send one ratio for each distinct one. None if either class
+    is missing from one of the two parts.
     """
     rows = labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     rows = bounded_sample(rows, "doc_id", max_documents)
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(3))
     counted, aside = rows.where(part > 0).select("text", "toxic"), rows.where(part == 0).select("text", "toxic")
 
-    frequent = count_words(counted).where(F.col("n") >= min_count).select("word").toPandas()
-    model = ToxicityModel(sorted(map(bytes, frequent["word"])))
+    vocabulary = count_words(counted).select("word").toPandas()
+    model = ToxicityModel(sorted(map(bytes, vocabulary["word"])))
     shared = for_tasks(rows, model)
 
     def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,10 +132,21 @@ def train_toxicity_model(labelled: DataFrame, max_documents: int = 16_000, min_c
 
     pairs = settled(counted.mapInArrow(bigrams, "bigram long, ordinary long, toxic long").groupBy("bigram")
                     .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
-    words, contexts, often = (totals.toPandas() for totals in bigram_totals(pairs, model.size))
+    shared.destroy()
+    words, contexts = (totals.toPandas() for totals in bigram_totals(pairs, model.size))
     if not words["ordinary"].any() or not words["toxic"].any():
         return None
-    model.learn(words, contexts, often)
+    model.learn(words, contexts)
+    learnt = for_tasks(rows, model)
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.stack([batch["ordinary"].to_numpy(), batch["toxic"].to_numpy()])
+            yield pa.RecordBatch.from_arrays([batch["bigram"], pa.array(learnt.value.bigram_ratios(batch["bigram"].to_numpy(), counts))], names=["bigram", "ratio"])
+
+    ratios = pairs.mapInArrow(weighed, "bigram long, ratio float").orderBy("bigram").toArrow()
+    learnt.destroy()
+    model.keep(ratios["bigram"].to_numpy(), ratios["ratio"].to_numpy())
     trained = for_tasks(rows, model)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,6 +155,7 @@ def train_toxicity_model(labelled: DataFrame, max_documents: int = 16_000, min_c
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch["toxic"]], names=["features", "toxic"])
 
     unseen = aside.mapInArrow(features, "features array<double>, toxic int").toPandas()
+    trained.destroy()
     if unseen["toxic"].nunique() < 2:
         return None
     model.calibrate(np.array(unseen["features"].tolist()), unseen["toxic"].to_numpy())
