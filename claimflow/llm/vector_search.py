@@ -4,6 +4,7 @@ The vectors are dealt into shards of bounded size. Each shard is a hierarchical
 navigable small-world graph: every vector is on the lowest level, one in 16 on
 the next, and so on; the neighbours of a level are rows of a flat array. A query
 walks down the levels of every shard, and the best of all shards are merged.
+Equal vectors are one node, which stands for the smallest of their ids.
 
 One more component gives all vectors the same length, so that the largest inner
 product is the smallest distance and the graph can be walked by either.
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.embedding_dedup import usable, whole_groups
@@ -110,6 +111,16 @@ class ShardGraph:
         return np.take_along_axis(found, order, 1)
 
 
+def distinct_vectors(rows: DataFrame, n_ids: int) -> DataFrame:
+    """(vec_ids, vector): each distinct vector once, with the ``n_ids`` smallest of its ids in order."""
+    def smallest(ids: Column) -> Column:
+        return F.slice(F.array_sort(ids), 1, n_ids)
+
+    # A vector with very many copies is gathered in parts first.
+    parts = rows.groupBy("vector", F.pmod(F.xxhash64("vec_id"), F.lit(256)).alias("part")).agg(smallest(F.collect_list("vec_id")).alias("vec_ids"))
+    return parts.groupBy("vector").agg(smallest(F.flatten(F.collect_list("vec_ids"))).alias("vec_ids")).select("vec_ids", "vector")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = SHARD) -> DataFrame:
     """query_id, rank, vec_id, score: the ``k`` rows of largest inner product found for each query.
 
@@ -129,32 +140,38 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     result = "query_id long, vec_id long, score double"
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == common["n"])
-    shards = max(1, round(common["count"] / shard_rows))
-    dealt = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards).cast("long")).alias("shard"), F.lit(False).alias("asks"), "vec_id", "vector")
+    nodes = settled(distinct_vectors(rows.where(F.size("vector") == common["n"]), k + 1))
+    shards = max(1, round(nodes.count() / shard_rows))
+    dealt = nodes.select(F.pmod(F.xxhash64(F.col("vec_ids")[0]), F.lit(shards).cast("long")).alias("shard"), F.lit(False).alias("asks"), "vec_ids", "vector")
     asked = (clean(queries).where(F.size("vector") == common["n"])
-             .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(True).alias("asks"), "vec_id", "vector"))
+             .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(True).alias("asks"), F.array("vec_id").alias("vec_ids"), "vector"))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        graph = ids = points = None
+        graph = ids = held = points = None
         for part in whole_groups(batches, "unit"):
             x = part["vector"].flatten().to_numpy().reshape(part.num_rows, -1)
             if not part["asks"][0].as_py():
-                ids, points = part["vec_id"].to_numpy(), x
+                count, points = part["vec_ids"].value_lengths().to_numpy(), x
+                held = np.arange(count.max()) < count[:, None]
+                ids = np.zeros(held.shape, np.int64)
+                ids[held] = part["vec_ids"].flatten().to_numpy()
                 graph = ShardGraph(x)
                 continue
             for start in range(0, len(x) if graph else 0, 256):
-                q, asks = x[start:start + 256], part["vec_id"].to_numpy()[start:start + 256]
+                q, asks = x[start:start + 256], part["vec_ids"].flatten().to_numpy()[start:start + 256]
                 found = graph.search(q, k + 1)
-                score = np.einsum("nd,nkd->nk", q, points[found])
-                good = (found >= 0) & (ids[found] != asks[:, None])
+                score = np.repeat(np.einsum("nd,nkd->nk", q, points[found]), ids.shape[1], 1)
+                near = ids[found].reshape(len(q), -1)
+                good = ((found >= 0)[:, :, None] & held[found]).reshape(near.shape) & (near != asks[:, None])
+                best = np.lexsort((near, np.where(good, -score, np.inf)))[:, :k]
+                near, score, good = (np.take_along_axis(values, best, 1) for values in (near, score, good))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.broadcast_to(asks[:, None], found.shape)[good]), pa.array(ids[found][good]), pa.array(score[good])],
+                    [pa.array(np.broadcast_to(asks[:, None], near.shape)[good]), pa.array(near[good]), pa.array(score[good])],
                     names=["query_id", "vec_id", "score"])
 
     # A shard's own rows come before the queries to it.
-    work = (dealt.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks", "vec_id")
-            .select((F.col("shard") * 2 + F.col("asks").cast("long")).alias("unit"), "asks", "vec_id", "vector"))
+    work = (dealt.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks", "vec_ids")
+            .select((F.col("shard") * 2 + F.col("asks").cast("long")).alias("unit"), "asks", "vec_ids", "vector"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (work.mapInArrow(searched, result).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
