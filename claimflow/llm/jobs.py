@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import uuid
 import zlib
 
@@ -13,13 +14,28 @@ from claimflow.llm.bpe import decode_documents, encode_documents
 from claimflow.llm.embedding_dedup import near_duplicate_vectors
 from claimflow.llm.jaccard_join import near_duplicate_classes
 from claimflow.llm.language_id import identify_language, train_language_model
+from claimflow.llm.merkle import folded_root, merkle_manifest, row_digest, siblings_digest
 from claimflow.llm.mixing import mix_to_weights
+from claimflow.llm.packing import document_pieces, place_pieces
 from claimflow.llm.secret_scan import find_secrets, labelled_findings, train_secret_network
 from claimflow.llm.tables import is_held_out, read_table, shared_folder
 from claimflow.llm.text_likelihood import score_likelihood, train_window_network
 from claimflow.llm.token_files import read_token_files, write_token_files
 from claimflow.llm.toxicity import score_toxicity, train_toxicity_model
 from claimflow.llm.vector_search import nearest_neighbours
+from claimflow.llm.whitening import whiten, whole_entries
+
+
+def _checksum(ids: str) -> Column:
+    """Unsigned CRC-32 of an array of ids as little-endian 32-bit integers."""
+
+    @F.pandas_udf("long")
+    def checksum(listed):
+        import pandas as pd
+
+        return pd.Series([zlib.crc32(i.astype("<u4").tobytes()) for i in listed], dtype="int64")
+
+    return checksum(ids)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,14 +99,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
     write_token_files(read_table(spark, folder, "documents"), tokenizer, path)
 
-    @F.pandas_udf("long")
-    def checksum(ids):
-        import pandas as pd
-
-        return pd.Series([zlib.crc32(i.astype("<u4").tobytes()) for i in ids], dtype="int64")
-
     stored = read_token_files(spark, path, tokenizer)
-    return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+    return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _checksum("ids").alias("ids_crc32"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +115,34 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under a network trained on the whole corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return score_likelihood(docs, train_window_network(docs)).drop("text")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight uncorrelated components of every usable embedding, in fixed-point steps of 1/1024."""
+    white = whiten(whole_entries(read_table(spark, folder, "embeddings")))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document, cut at 4,096 tokens, goes in training sequences of that length."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = document_pieces(read_table(spark, folder, "documents"), tokenizer)
+    digests = pieces.select("row_id", "doc_id", "piece", "start", "length", _checksum("ids").alias("ids_crc32"))
+    return digests.join(place_pieces(pieces), ["row_id", "piece"]).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in a manifest of the corpus, tried on copies of which a fifth have changed texts.
+
+    The changed copies have ``text`` in lower case; the proof must fail for those that this alters.
+    """
+    def digest(text: str | Column) -> Column:
+        return row_digest("doc_id", "source", "lang", "n_chars", text)
+
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = read_table(spark, folder, "documents").select(
+        F.col("source").alias("tree"), F.col("doc_id").alias("position"), digest("text").alias("digest"), F.when(changed, digest(lowered)).alias("copy"))
+    proven = merkle_manifest(leaves).withColumn("folded_root", folded_root(F.coalesce("copy", "digest")))
+    return proven.select(F.col("position").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", siblings_digest().alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
