@@ -7,16 +7,22 @@ of many sizes at hand, so that later pieces find one they fill.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.bpe import _byte_of_character
 from claimflow.llm.tables import for_tasks, settled, small_batches
 
 CAPACITY = 4096
@@ -24,14 +30,19 @@ CAPACITY = 4096
 GROUP_PIECES = 20_000
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 300_000
-#: A character that no word below holds and that always is a token of its own.
-_MARK = "\x01"
+#: Stands between words, and ends the parts of a word; words that hold either are encoded one by one.
+_BETWEEN, _END = "\x01", "\x7f"
+#: Words in Latin, Greek and Cyrillic letters, which the two libraries below split alike.
+_COMMON = re.compile(r"[\0\x02-\x7e\x80-\u052f\u1e00-\u206f]*")
 
 
 class WordEncoder:
-    """Token ids under a tokenizer for which white space only separates words.
+    """Token ids under a BPE with word ends, for which white space only separates words.
 
-    Words are encoded together once and remembered, since a text repeats most of its words.
+    Words are encoded once and remembered, since a text repeats most of its words.
+    A word's end is a byte of its own here, which joins the last letter before any
+    other merge, so that tiktoken, which is several times as fast, finds the ids of
+    the tokenizers library. Rare characters and special tokens are left to the latter.
     """
 
     def __init__(self, definition: str):
@@ -40,27 +51,49 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._mark = self._ids(_MARK)
-        if len(self._mark) != 1 or self._ids("a b") != self._ids("a") + self._ids("b"):
+        spec = json.loads(definition)
+        model, end = spec["model"], spec["model"].get("end_of_word_suffix")
+        if model["type"] != "BPE" or not end or self._tokenizer.encode("a b").tokens != ["a" + end, "b" + end]:
             raise ValueError("this tokenizer doesn't encode words one by one")
+        self._special = [t["content"] for t in spec["added_tokens"]]
+        self._part = regex.compile(next(s["pattern"]["Regex"] for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split"))
+
+        byte = _byte_of_character()
+
+        def plain(token: str) -> bytes:
+            return bytes(byte[c] for c in token.removesuffix(end)) + (_END.encode() if token.endswith(end) else b"")
+
+        single = [bytes([b]) for b in range(256)]
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        ranks = {token: rank for rank, token in enumerate([*single, *(b + _END.encode() for b in single), *(plain(a + b) for a, b in merges)])}
+        ids = {plain(token): i for token, i in model["vocab"].items() if token not in self._special}
+        self._id_of_rank = np.array([ids.get(token, -1) for token in ranks], "<i4")
+        self._fast = tiktoken.Encoding("words", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={})
+        self._between = self._slow_ids(_BETWEEN)[0]
         self._known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _slow_ids(self, word: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<i4")
 
     def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if _MARK not in w]
-        ids = np.array(self._ids(f" {_MARK} ".join(plain)), "<i4")
-        for word, found in zip(plain, np.split(ids, np.flatnonzero(ids == self._mark[0]))):
-            self._known[word] = found[found != self._mark[0]].tobytes()
-        for word in words.difference(plain):
-            self._known[word] = np.array(self._ids(word), "<i4").tobytes()
+        common = list(filter(_COMMON.fullmatch, words))
+        text = f" {_BETWEEN} ".join([*common, ""])
+        if any(s in text for s in self._special):
+            common = [w for w in common if not any(s in w for s in self._special)]
+            text = f" {_BETWEEN} ".join([*common, ""])
+        parts = self._part.findall(self._tokenizer.normalizer.normalize_str(text))
+        ids = self._id_of_rank[self._fast.encode_to_numpy(_END.join([*parts, ""]))]
+        ends = (np.flatnonzero(ids == self._between) * ids.itemsize).tolist()
+        found = ids.tobytes()
+        self._known.update(zip(common, [found[a:b] for a, b in zip([0, *(e + ids.itemsize for e in ends)], ends)]))
+        for word in words.difference(common):
+            self._known[word] = self._slow_ids(word).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self._known) > KNOWN_WORDS:
             self._known.clear()
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self._learn({w for words in split for w in words}.difference(self._known))
+        self._learn(set(filterfalse(self._known.__contains__, chain.from_iterable(split))))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<i4") for words in split]
 
 
