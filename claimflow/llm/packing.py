@@ -12,6 +12,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -97,6 +98,12 @@ class WordEncoder:
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<i4") for words in split]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder, with the words that it knows, for all tasks of a Python process."""
+    return WordEncoder(definition)
+
+
 def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of every document, with ``end_id`` behind them, in pieces of at most ``capacity``.
 
@@ -112,7 +119,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(definition.value)
+        encoder = _encoder(definition.value)
         for batch in small_batches(batches):
             rows, starts, pieces = [], [], []
             for row, ids in enumerate(encoder.encode(batch["text"].to_pylist())):
