@@ -2,10 +2,9 @@
 
 from claimflow.functions.dates import (
     normalize_date_text,
-    parse_day_first_date,
-    parse_iso_safe_date,
     utc_date,
     utc_hour_start,
+    with_parsed_dates,
 )
 from claimflow.functions.features import (
     age_band,
@@ -28,21 +27,20 @@ from claimflow.functions.values import (
     PAYMENT_STATUSES,
     REGIONS,
     clean_gender,
-    clean_payment_status,
-    clean_region,
     parse_amount,
     parse_number,
     parse_whole_number,
-    prefix_canonicalizer,
     round_cents,
+    with_prefix_canonical,
 )
 
 __all__ = [
     "MISSING_TOKENS", "PAYMENT_STATUSES", "REGIONS",
-    "age_band", "canonical_key", "clean_gender", "clean_payment_status", "clean_region",
+    "age_band", "canonical_key", "clean_gender",
     "days_between", "diagnosis_mismatch", "duration_band", "is_missing", "is_valid_key",
     "key_class", "normalize_date_text", "null_if_missing", "parse_amount",
-    "parse_day_first_date", "parse_iso_safe_date", "parse_number", "parse_whole_number",
-    "prefix_canonicalizer", "premium_band", "round_cents", "strip_space", "utc_date",
-    "utc_hour_start", "whole_years_between",
+    "parse_number", "parse_whole_number",
+    "premium_band", "round_cents", "strip_space", "utc_date",
+    "utc_hour_start", "whole_years_between", "with_parsed_dates",
+    "with_prefix_canonical",
 ]

@@ -1,15 +1,10 @@
 """Day-first parsing of the mixed date texts found in the claims feeds.
 
-The load reads dates the way a day-first free-text parser would. That is
-reproduced here as an ordered list of patterns, tried one after the other;
-the first that yields a real calendar date wins. Every pattern is matched by
-a regular expression and the date is built from its fields, so the rule is
-exact and runs as plain Catalyst expressions.
-
-Note the consequence of day-first reading: ISO text such as ``2023-04-03``
-is read year-day-month (4 March) whenever its last field is 12 or less.
-``parse_iso_safe_date`` offers a year-month-day first order for callers who
-want ISO dates read as written.
+The load reads dates the way a day-first free-text parser would: numeric dates
+are day-month-year, or month-day-year where that is no real date, and text that
+starts with the year is read year-day-month before year-month-day. ISO text such
+as ``2023-04-03`` thus is 4 March whenever its last field is 12 or less.
+``with_parsed_dates(..., day_first=False)`` reads such text as written.
 """
 
 from __future__ import annotations
@@ -17,51 +12,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.text import col_of, null_if_missing
+from claimflow.functions.text import col_of
 
-# English month names and their three-letter abbreviations, January first.
+# English month names, January first. Their first three letters are read too.
 MONTH_NAMES = (
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
 )
-MONTH_ABBREVIATIONS = tuple(m[:3] for m in MONTH_NAMES)
-
-# Text shapes of the accepted patterns.
-_NUM_DMY = r"^(\d{1,2})-(\d{1,2})-(\d{4})\z"  # d-M-yyyy and M-d-yyyy
-_NUM_YMD = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"  # yyyy-d-M and yyyy-M-d
-_COMPACT = r"^(\d{4})(\d{2})(\d{2})\z"  # yyyyddMM and yyyyMMdd
-_DAY_NAME_YEAR = r"^(\d{1,2}) ([A-Za-z]+) (\d{4})\z"  # d MMM yyyy, d MMMM yyyy
-_DAY_ABBR_YEAR = r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})\z"  # d-MMM-yyyy
-_NAME_DAY_YEAR = r"^([A-Za-z]+) (\d{1,2}), (\d{4})\z"  # MMM d, yyyy and MMMM d, yyyy
-
-# Pattern order of the load's day-first rule (documentation of the rule that
-# ``assemble_date`` implements; within each text shape the earlier pattern wins).
-DAY_FIRST_ORDER = (
-    "d-M-yyyy",
-    "M-d-yyyy",
-    "yyyy-d-M",
-    "yyyy-M-d",
-    "yyyyddMM",
-    "yyyyMMdd",
-    "d MMM yyyy",
-    "d MMMM yyyy",
-    "d-MMM-yyyy",
-    "MMM d, yyyy",
-    "MMMM d, yyyy",
-)
 
-# Year-month-day first: ISO text is read as written.
-ISO_SAFE_ORDER = (
-    "yyyy-M-d",
-    "yyyyMMdd",
-    "d-M-yyyy",
-    "M-d-yyyy",
-    "d MMM yyyy",
-    "d MMMM yyyy",
-    "d-MMM-yyyy",
-    "MMM d, yyyy",
-    "MMMM d, yyyy",
+_NUM_DMY = r"^(\d{1,2})-(\d{1,2})-(\d{4})\z"
+
+# The accepted texts. The numbers of the groups are used below.
+_DATE_TEXT = (
+    r"(?s)^(?:"
+    r"([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})"  # 1-3: 05/04/2023
+    r"|([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})"  # 4-6: 2023-04-05
+    r"|([0-9]{4})([0-9]{2})([0-9]{2})"  # 7-9: 20230405
+    r"|([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})"  # 10-12: 5 April 2023
+    r"|([0-9]{1,2})[-/]([A-Za-z]{3})[-/]([0-9]{4})"  # 13-15: 05-Apr-2023
+    r"|([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})"  # 16-18: Apr 5, 2023
+    r")\z|^.*$"
 )
+# Year, two numbers to be told apart, certain day, certain month by number and by name. Groups that took no part
+# are empty, so that a number then is 0: text that is no number would cost a caught error per row.
+_DAY_FIRST_FIELDS = "0$3$4$7$12$15$18,0$1$5$8,0$2$6$9,0$10$13$17,0,$11$14$16"
+_ISO_SAFE_FIELDS = "0$3$4$7$12$15$18,0$1,0$2,0$6$9$10$13$17,0$5$8,$11$14$16"
 
 
 def normalize_date_text(c: Column | str) -> Column:
@@ -77,182 +52,31 @@ def normalize_date_text(c: Column | str) -> Column:
     return F.when(t.rlike(_NUM_DMY), padded).otherwise(t)
 
 
-def _lookup_map(names: tuple[str, ...]) -> Column:
-    pairs = []
-    for name in names:
-        pairs += [F.lit(name), F.lit(MONTH_NAMES.index(name) + 1 if name in MONTH_NAMES
-                                     else MONTH_ABBREVIATIONS.index(name) + 1)]
-    return F.create_map(*pairs)
-
-
-def _any_month(name: Column) -> Column:
-    """Month number of a full English month name or its abbreviation, any case."""
-    names = MONTH_NAMES + tuple(a for a in MONTH_ABBREVIATIONS if a not in MONTH_NAMES)
-    return F.try_element_at(_lookup_map(names), F.lower(name))
-
-
-def _abbr_month(name: Column) -> Column:
-    """Month number of a three-letter English month abbreviation, any case."""
-    return F.try_element_at(_lookup_map(MONTH_ABBREVIATIONS), F.lower(name))
-
-# Shapes of normalised date text; each pattern of the rule belongs to exactly
-# one shape, so the pattern order only matters between patterns of a shape.
-_SHAPES = (
-    (1, _NUM_DMY),
-    (2, _NUM_YMD),
-    (3, _COMPACT),
-    (4, _DAY_NAME_YEAR),
-    (5, _DAY_ABBR_YEAR),
-    (6, _NAME_DAY_YEAR),
-)
-
-
-def date_fields(normalized: Column | str) -> Column:
-    """Shape code and the numeric fields of normalised date text, as a struct.
-
-    ``n0``, ``n1``, ``n2`` are the numeric tokens in text order (year, then
-    the two two-digit parts, for compact text); ``mon`` is the month number
-    of a month-name token, for the three shapes that carry one.
-    """
-    n = col_of(normalized)
-    shape = None
-    for code, pattern in _SHAPES:
-        cond = n.rlike(pattern)
-        shape = F.when(cond, F.lit(code)) if shape is None else shape.when(cond, F.lit(code))
-    tokens = F.split(n, "[ ,-]+")
-    t0, t1, t2 = tokens.getItem(0), tokens.getItem(1), tokens.getItem(2)
-    compact = shape == 3
-    n0 = F.when(compact, F.substring(n, 1, 4)).otherwise(t0).try_cast("int")
-    n1 = F.when(compact, F.substring(n, 5, 2)).otherwise(t1).try_cast("int")
-    n2 = F.when(compact, F.substring(n, 7, 2)).otherwise(t2).try_cast("int")
-    mon = (F.when(shape == 4, _any_month(t1))
-           .when(shape == 5, _abbr_month(t1))
-           .when(shape == 6, _any_month(t0)))
-    return F.when(shape.isNotNull(), F.struct(shape.alias("shape"), n0.alias("n0"), n1.alias("n1"),
-                                              n2.alias("n2"), mon.alias("mon")))
-
-
-def _safe_make_date(y: Column, m: Column, d: Column) -> Column:
-    """The calendar date of year, month and day numbers; null when there is none."""
-    ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(y >= 1, F.to_date(ts))
-
-
-def assemble_date(fields: Column | str, day_first: bool = True) -> Column:
-    """The first real date the rule's patterns give for the fields of ``date_fields``."""
-    f = col_of(fields)
-    shape = f.getField("shape")
-    a, b, c, mon = (f.getField(k) for k in ("n0", "n1", "n2", "mon"))
-    # d-M-yyyy, then M-d-yyyy
-    dmy = F.coalesce(_safe_make_date(c, b, a), _safe_make_date(c, a, b))
-    if day_first:
-        # yyyy-d-M, then yyyy-M-d; likewise yyyyddMM, then yyyyMMdd
-        ymd = F.coalesce(_safe_make_date(a, c, b), _safe_make_date(a, b, c))
-    else:
-        ymd = _safe_make_date(a, b, c)
-    return (
-        F.when(shape == 1, dmy)
-        .when(shape <= 3, ymd)
-        .when(shape <= 5, _safe_make_date(c, mon, a))  # d MMM yyyy, d MMMM yyyy, d-MMM-yyyy
-        .when(shape == 6, _safe_make_date(c, mon, b))  # MMM d, yyyy and MMMM d, yyyy
-    )
-
-
-def parse_day_first_date(c: Column | str, day_first: bool = True) -> Column:
-    """The load's date rule as one expression: missing markers give null,
-    then the text is normalised and read with the ordered patterns.
-
-    For many columns of a large table prefer ``with_parsed_dates``, which
-    stages the work so no subexpression is evaluated twice.
-    """
-    return assemble_date(date_fields(normalize_date_text(null_if_missing(c))), day_first)
-
-
-def parse_iso_safe_date(c: Column | str) -> Column:
-    """Like ``parse_day_first_date`` but reads ISO year-month-day text as written."""
-    return parse_day_first_date(c, day_first=False)
-
-
-def _q(name: str) -> str:
+def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _sql_missing_guard(col: str) -> str:
-    from claimflow.functions.text import MISSING_TOKENS
-    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-    return f"CASE WHEN {col} IS NULL OR {col} IN ({tokens}) THEN NULL ELSE {col} END"
-
-
-def _sql_normalize(col: str) -> str:
-    t = f"translate({col}, '/', '-')"
-    padded = (f"concat_ws('-', lpad(split({t}, '-')[0], 2, '0'), lpad(split({t}, '-')[1], 2, '0'), "
-              f"split({t}, '-')[2])")
-    return f"CASE WHEN {t} RLIKE '^[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}\\\\z' THEN {padded} ELSE {t} END"
-
-
-_SQL_SHAPES = (
-    (1, "^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\\\\z"),
-    (2, "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\\\z"),
-    (3, "^[0-9]{4}[0-9]{2}[0-9]{2}\\\\z"),
-    (4, "^[0-9]{1,2} [A-Za-z]+ [0-9]{4}\\\\z"),
-    (5, "^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}\\\\z"),
-    (6, "^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\\\\z"),
-)
-
-
-def _sql_month_map(names: tuple[str, ...]) -> str:
-    pairs = []
-    for name in names:
-        number = MONTH_NAMES.index(name) + 1 if name in MONTH_NAMES else MONTH_ABBREVIATIONS.index(name) + 1
-        pairs.append(f"'{name}', {number}")
-    return "map(" + ", ".join(pairs) + ")"
-
-
-def _sql_fields(n: str) -> str:
-    shape = "CASE " + " ".join(f"WHEN {n} RLIKE '{p}' THEN {code}" for code, p in _SQL_SHAPES) + " END"
-    return f"named_struct('n', {n}, 'shape', {shape})"
-
-
-def _sql_make_date(y: str, m: str, d: str) -> str:
-    return f"CASE WHEN {y} >= 1 THEN to_date(try_make_timestamp_ntz({y}, {m}, {d}, 0, 0, 0)) END"
-
-
-def _sql_assemble(f: str, day_first: bool) -> str:
-    n, shape = f"{f}.n", f"{f}.shape"
-    toks = f"split({n}, '[ ,-]+')"
-    compact = f"({shape} = 3)"
-    a = f"try_cast(CASE WHEN {compact} THEN substring({n}, 1, 4) ELSE {toks}[0] END AS INT)"
-    b = f"try_cast(CASE WHEN {compact} THEN substring({n}, 5, 2) ELSE {toks}[1] END AS INT)"
-    c = f"try_cast(CASE WHEN {compact} THEN substring({n}, 7, 2) ELSE {toks}[2] END AS INT)"
-    names = MONTH_NAMES + tuple(x for x in MONTH_ABBREVIATIONS if x not in MONTH_NAMES)
-    any_month = f"try_element_at({_sql_month_map(names)}, lower({toks}[1]))"
-    abbr_month = f"try_element_at({_sql_month_map(MONTH_ABBREVIATIONS)}, lower({toks}[1]))"
-    lead_month = f"try_element_at({_sql_month_map(names)}, lower({toks}[0]))"
-    dmy = f"coalesce({_sql_make_date(c, b, a)}, {_sql_make_date(c, a, b)})"
-    ymd = (f"coalesce({_sql_make_date(a, c, b)}, {_sql_make_date(a, b, c)})" if day_first
-           else _sql_make_date(a, b, c))
-    return (f"CASE WHEN {shape} = 1 THEN {dmy} WHEN {shape} <= 3 THEN {ymd} "
-            f"WHEN {shape} = 4 THEN {_sql_make_date(c, any_month, a)} "
-            f"WHEN {shape} = 5 THEN {_sql_make_date(c, abbr_month, a)} "
-            f"WHEN {shape} = 6 THEN {_sql_make_date(c, lead_month, b)} END")
-
-
 def with_parsed_dates(df: DataFrame, columns: dict[str, str], day_first: bool = True) -> DataFrame:
     """Replace or add date columns: ``{output: raw text column}``.
 
-    The same rule as ``parse_day_first_date``, applied in three narrow
-    projections (normalise, classify the text shape, build the date) that
-    Spark keeps apart because each intermediate is used more than once, so
-    every value is normalised and matched exactly once. The expressions are
-    handed to Spark as SQL text, one call per column instead of one per
-    function, which keeps planning fast.
+    Text that is missing, of another form or no real date gives null. Each text is
+    matched once, and its fields are read once, in projections that Spark keeps
+    apart because what they compute is used several times. The expressions are
+    handed over as SQL text, one call per column, which keeps planning fast.
     """
-    norm = {out: f"_dn_{out}" for out in columns}
-    flds = {out: f"_df_{out}" for out in columns}
-    df = df.withColumns({norm[o]: F.expr(_sql_normalize(_sql_missing_guard(_q(i)))) for o, i in columns.items()})
-    df = df.withColumns({flds[o]: F.expr(_sql_fields(_q(norm[o]))) for o in columns})
-    df = df.withColumns({o: F.expr(_sql_assemble(_q(flds[o]), day_first)) for o in columns})
-    return df.drop(*norm.values(), *flds.values())
+    found = _ISO_SAFE_FIELDS if not day_first else _DAY_FIRST_FIELDS
+    months = "map(" + ", ".join(f"'{key}', {i}" for i, name in enumerate(MONTH_NAMES, 1) for key in dict.fromkeys((name, name[:3]))) + ")"
+    parts, fields = {out: f"_dt_{out}" for out in columns}, {out: f"_df_{out}" for out in columns}
+    df = df.withColumns({parts[o]: F.split(F.regexp_replace(i, _DATE_TEXT, found), ",") for o, i in columns.items()})
+    # Of two numbers, the second is the month unless it is above 12. Dates are made in one place: code for
+    # several columns must stay small enough for Java to compile it.
+    df = df.withColumns({fields[o]: F.expr(
+        "named_struct('year', int({0}[0]), "
+        "'month', CASE WHEN {0}[5] <> '' THEN try_element_at({1}, lower({0}[5])) WHEN {0}[1] = '0' THEN int({0}[4]) ELSE if(int({0}[2]) <= 12, int({0}[2]), int({0}[1])) END, "
+        "'day', CASE WHEN {0}[1] = '0' THEN int({0}[3]) ELSE if(int({0}[2]) <= 12, int({0}[1]), int({0}[2])) END)".format(_quoted(parts[o]), months)) for o in columns})
+    dates = {o: F.expr("CASE WHEN {0}.year >= 1 AND {0}.month <= 12 AND {0}.day <= 31 THEN "
+                       "to_date(try_make_timestamp_ntz({0}.year, {0}.month, {0}.day, 0, 0, 0)) END".format(_quoted(fields[o]))) for o in columns}
+    return df.withColumns(dates).drop(*parts.values(), *fields.values())
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -71,11 +71,6 @@ def whole_years_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("YEAR", col_of(start), col_of(end))
 
 
-def exact_status_count(status: Column | str, value: str) -> Column:
-    """Aggregate: rows whose status is exactly ``value``."""
-    return F.count_if(col_of(status) == value)
-
-
 def two_place_ratio(num: Column, den: Column, precision: int = 10) -> Column:
     """num / den of doubles to two decimals, half away from zero; null for a zero or null divisor.
 

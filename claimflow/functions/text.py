@@ -37,10 +37,10 @@ MISSING_TOKENS = (
 # Leading/trailing white space of any Unicode kind (spaces, tabs, line breaks).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-_HEX32 = "[0-9a-fA-F]{32}"
-_HEX_DASHED = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-# A key is 32 hex digits, bare or hyphenated 8-4-4-4-12, optionally in one pair of braces.
-KEY_PATTERN = rf"^(\{{({_HEX32}|{_HEX_DASHED})\}}|{_HEX32}|{_HEX_DASHED})$"
+# A key is 32 hex digits, bare or hyphenated 8-4-4-4-12, optionally in one pair of braces, with white space around.
+# The empty first group takes part only after an opening brace; the third holds the hyphen or nothing.
+_H = "[0-9a-fA-F]"
+KEY_PATTERN = rf"(?sU)^\s*(?:\{{())?({_H}{{8}})(-?)({_H}{{4}})\3({_H}{{4}})\3({_H}{{4}})\3({_H}{{12}})(?:\1\}}|(?!\1))\s*$"
 
 
 def col_of(c: Column | str) -> Column:
@@ -79,24 +79,16 @@ def is_valid_key(c: Column | str) -> Column:
 
     Null input gives null; combine with ``is_missing`` to classify.
     """
-    return strip_space(c).rlike(KEY_PATTERN)
+    return col_of(c).rlike(KEY_PATTERN)
 
 
 def canonical_key(c: Column | str) -> Column:
-    """Lower-case 8-4-4-4-12 form of a valid key; null for missing or invalid text."""
-    if isinstance(c, str):
-        n = _sql_name(c)
-        t = f"regexp_replace({n}, '(?U)^\\\\s+|\\\\s+$', '')"
-        hex32 = f"lower(regexp_replace({t}, '[{{}}-]', ''))"
-        dashed = (f"concat_ws('-', substring({hex32}, 1, 8), substring({hex32}, 9, 4), substring({hex32}, 13, 4), "
-                  f"substring({hex32}, 17, 4), substring({hex32}, 21, 12))")
-        pattern = KEY_PATTERN.replace("\\", "\\\\")
-        return F.expr(f"CASE WHEN NOT ({n} IS NULL OR {n} IN ({_sql_tokens()})) AND {t} RLIKE '{pattern}' "
-                      f"THEN {dashed} END")
-    c = col_of(c)
-    hex32 = F.lower(F.regexp_replace(strip_space(c), "[{}-]", ""))
-    dashed = F.regexp_replace(hex32, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
-    return F.when(~is_missing(c) & is_valid_key(c), dashed)
+    """Lower-case 8-4-4-4-12 form of a valid key; null for missing or invalid text.
+
+    One expression matches and rewrites. Text that is no key leaves only hyphens.
+    """
+    dashed = F.regexp_replace(col_of(c), KEY_PATTERN + "|^.*$", "$2-$4-$5-$6-$7")
+    return F.when(dashed != "----", F.lower(dashed))
 
 
 def key_class(c: Column | str) -> Column:

@@ -43,46 +43,12 @@ def parse_whole_number(c: Column | str) -> Column:
     return F.when(ok, v.cast("int"))
 
 
-def prefix_canonicalizer(vocabulary: Sequence[str]):
-    """Build the longest-common-prefix cleaner for a vocabulary.
-
-    The returned function maps a column to the vocabulary entry sharing the
-    longest case-insensitive common prefix with the trimmed text, ties going
-    to the earlier entry; text sharing not even its first character with any
-    entry is kept trimmed. It is one ``CASE`` over every prefix of every
-    entry, longest prefixes first, so it stays inside generated code.
-    """
-    tests: list[tuple[str, str]] = []
-    seen: set[str] = set()
-    longest = max(len(v) for v in vocabulary)
-    for k in range(longest, 0, -1):
-        for entry in vocabulary:
-            if len(entry) >= k:
-                prefix = entry[:k].lower()
-                if prefix not in seen:
-                    seen.add(prefix)
-                    tests.append((prefix, entry))
-
-    def canonicalize_trimmed(trimmed: Column | str, lowered: Column | str | None = None) -> Column:
-        trimmed = col_of(trimmed)
-        low = F.lower(trimmed) if lowered is None else col_of(lowered)
-        expr = None
-        for prefix, entry in tests:
-            cond = low.startswith(prefix)
-            expr = F.when(cond, F.lit(entry)) if expr is None else expr.when(cond, F.lit(entry))
-        return expr.otherwise(trimmed)
-
-    def canonicalize(c: Column | str) -> Column:
-        return canonicalize_trimmed(strip_space(col_of(c)))
-
-    canonicalize.trimmed = canonicalize_trimmed
-    return canonicalize
-
-
 def with_prefix_canonical(df: DataFrame, output: str, source: str, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``output`` = the prefix rule applied to column ``source`` (missing markers null).
+    """Add ``output``: the entry of ``vocabulary`` nearest to the text of ``source``.
 
-    Staged as trim and lower-case, then match, so that each value is trimmed
+    That is the entry sharing the longest prefix with the trimmed text, whatever the
+    case, ties going to the earlier one. Text that shares not even its first character
+    with any entry is kept trimmed; missing markers give null. Staged as trim and lower-case, then match, so that each value is trimmed
     once even though the match tests every prefix. The match is handed to
     Spark as one SQL ``CASE`` expression.
     """
@@ -102,20 +68,6 @@ def with_prefix_canonical(df: DataFrame, output: str, source: str, vocabulary: S
     return df.withColumn(output, F.expr(f"CASE {branches} ELSE `{t}` END")).drop(t, low)
 
 
-canonical_region_of = prefix_canonicalizer(REGIONS)
-canonical_status_of = prefix_canonicalizer(PAYMENT_STATUSES)
-
-
-def clean_region(c: Column | str) -> Column:
-    """Missing markers give null; other text goes through the region prefix rule."""
-    return canonical_region_of(null_if_missing(c))
-
-
-def clean_payment_status(c: Column | str) -> Column:
-    """Missing markers give null; other text goes through the status prefix rule."""
-    return canonical_status_of(null_if_missing(c))
-
-
 def clean_gender(c: Column | str) -> Column:
     """The text unchanged when its lower case is exactly male or female, else null."""
     c = col_of(c)

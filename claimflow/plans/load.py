@@ -40,13 +40,11 @@ PROCEDURE_CODES_COLUMNS = ("code_id", "claim_id", "procedure_code")
 
 DOCUMENT_ORDER = ("received_at", "doc_path")
 
-QUARANTINE_COLUMNS = ("source_table", "src_file", "src_line", "reason")
-
 
 # ---------------------------------------------------------------- delimited feeds
 
 def _keep_valid(raw: DataFrame, key: str) -> DataFrame:
-    return raw.filter(~is_missing(key) & is_valid_key(key))
+    return raw.filter(is_valid_key(key))
 
 
 def clean_claim_lines(raw: DataFrame) -> DataFrame:

@@ -37,7 +37,12 @@ def feed_path(root: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw feed stored as Parquet under ``root``."""
+    """Read one raw feed stored as Parquet under ``root``.
+
+    Cleaning all columns of a feed makes methods that Java won't compile, above
+    8,000 bytes. For the rest of the session, Spark then uses several smaller ones.
+    """
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", 8000)
     return spark.read.parquet(feed_path(root, name)).select(*FEED_COLUMNS[name])
 
 

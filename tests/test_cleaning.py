@@ -5,14 +5,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from claimflow.functions.dates import normalize_date_text, parse_day_first_date, parse_iso_safe_date
+from claimflow.functions.dates import normalize_date_text, with_parsed_dates
 from claimflow.functions.text import canonical_key, key_class
 from claimflow.functions.values import (
+    PAYMENT_STATUSES,
+    REGIONS,
     clean_gender,
-    clean_payment_status,
-    clean_region,
     parse_amount,
     parse_whole_number,
+    with_prefix_canonical,
 )
 
 
@@ -21,6 +22,16 @@ def one_column(spark, values, fn, kind="string"):
     return [r[0] for r in df.select(fn(F.col("v"))).collect()]
 
 
+def dates(spark, values, **options):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    return [r.d for r in with_parsed_dates(df, {"d": "v"}, **options).collect()]
+
+
+def nearest(spark, values, vocabulary):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    return [r.c for r in with_prefix_canonical(df, "c", "v", vocabulary).collect()]
+
+
 DATE_CASES = [
     ("2023-04-05", dt.date(2023, 5, 4)),      # day-first reading swaps ISO text
     ("2023-04-25", dt.date(2023, 4, 25)),     # last field above 12: read as written
@@ -50,13 +61,13 @@ DATE_CASES = [
 
 
 def test_day_first_dates(spark):
-    got = one_column(spark, [c[0] for c in DATE_CASES], parse_day_first_date)
+    got = dates(spark, [c[0] for c in DATE_CASES])
     assert got == [c[1] for c in DATE_CASES]
 
 
 def test_iso_safe_dates(spark):
-    got = one_column(spark, ["2023-04-05", "20230405", "05/04/2023"], parse_iso_safe_date)
-    assert got == [dt.date(2023, 4, 5), dt.date(2023, 4, 5), dt.date(2023, 4, 5)]
+    got = dates(spark, ["2023-04-05", "20230405", "05/04/2023", "2023-25-04", "5 May 2023"], day_first=False)
+    assert got == [dt.date(2023, 4, 5), dt.date(2023, 4, 5), dt.date(2023, 4, 5), None, dt.date(2023, 5, 5)]
 
 
 def test_normalize_date_text(spark):
@@ -105,20 +116,20 @@ def test_whole_numbers(spark):
 def test_region_prefix_rule(spark):
     values = ["Europe", "eur", "EU", "Asia-Pacific", "N. America", " Australia\t", "Africa",
               "NA", "Antarctica", "Zanzibar", None, "asia", "A"]
-    assert one_column(spark, values, clean_region) == [
+    assert nearest(spark, values, REGIONS) == [
         "Europe", "Europe", "Europe", "Asia", "North America", "Australia", "Australia",
         None, "Australia", "Zanzibar", None, "Asia", "Australia"]
 
 
 def test_region_rule_is_idempotent(spark):
     values = ["eur", "Asia-Pacific", "N. America", "Zanzibar", "Africa"]
-    once = one_column(spark, values, clean_region)
-    assert one_column(spark, once, clean_region) == once
+    once = nearest(spark, values, REGIONS)
+    assert nearest(spark, once, REGIONS) == once
 
 
 def test_status_prefix_rule(spark):
     values = ["paid", " Paid ", "Pd", "pendng", "Rej", "Processed", "Settled", "On Hold", "Declined", None]
-    assert one_column(spark, values, clean_payment_status) == [
+    assert nearest(spark, values, PAYMENT_STATUSES) == [
         "Paid", "Paid", "Paid", "Pending", "Rejected", "Paid", "Settled", "On Hold", "Declined", None]
 
 
