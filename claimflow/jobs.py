@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.plans import analytics, audits, etl, load, rejection, reports
+from claimflow.plans import analytics, audits, etl, oversight, rejection, reports
 from claimflow.plans.tables import ClaimsTables
 from claimflow.sources import feeds
 from claimflow.store import TableStore
@@ -226,8 +226,34 @@ def payment_rejection_model(spark: SparkSession, root: str) -> DataFrame:
     return rejection.payment_rejection_model(_tables(spark, root))
 
 
+# ---------------------------------------------------------------- oversight
+
+def claims_master_history(spark: SparkSession, root: str) -> DataFrame:
+    return oversight.claims_master_history(feeds.read_claim_records(spark, root))
+
+
+def load_file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return oversight.load_file_reconciliation(_raw(spark, root))
+
+
+def customer_link_components(spark: SparkSession, root: str) -> DataFrame:
+    return oversight.customer_link_components(_tables(spark, root))
+
+
+def claims_runoff_projection(spark: SparkSession, root: str) -> DataFrame:
+    return oversight.claims_runoff_projection(_tables(spark, root))
+
+
+def deidentified_claims_export(spark: SparkSession, root: str) -> DataFrame:
+    return oversight.deidentified_claims_export(_tables(spark, root))
+
+
 # ---------------------------------------------------------------- stored load
 
+def create_claim_tables(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return etl.create_claim_tables(spark, root, store)
+
+
 def claims_etl(spark: SparkSession, root: str) -> DataFrame:
     return etl.claims_etl(spark, root, runs=1)
 

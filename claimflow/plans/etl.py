@@ -3,8 +3,8 @@
 Tables are loaded in order (claims, payments, premiums, details, codes).
 Each upserted table is merged with its stored version (per key the later
 version by arrival order wins, so replaying the same lines changes nothing)
-and written whole as a new version; procedure codes are appended with ids
-above the stored maximum. Rejected lines go to a quarantine table. Any
+and written whole as a new version; procedure codes are appended under new
+ids. Rejected lines go to a quarantine table. Any
 failure raises and stops the load; tables finished before it stay whole.
 """
 
@@ -17,6 +17,7 @@ from claimflow.operators.latest import upsert_latest
 from claimflow.plans import load, reports
 from claimflow.plans.audits import quarantine_rejected_records
 from claimflow.plans.load import DOCUMENT_ORDER
+from claimflow.plans.schema import CLAIM_TABLES, create_tables
 from claimflow.plans.tables import ClaimsTables
 from claimflow.sources import feeds, files
 from claimflow.store import TableStore
@@ -36,6 +37,7 @@ def load_table(spark: SparkSession, root: str, table: str, store: TableStore | N
     Without a store, a new one is made in the session's shared folder.
     """
     store = store or TableStore.fresh(spark, table)
+    create_tables(store)
     feed = TABLE_FEEDS[table]
     LOADERS[table](feeds.read_feed(spark, root, feed), store)
     if table == "procedure_codes":
@@ -62,12 +64,7 @@ def _load_details(raw: DataFrame, store: TableStore) -> None:
 
 
 def _load_codes(raw: DataFrame, store: TableStore) -> None:
-    stored_codes = store.read_appended("procedure_codes")
-    first_id = 1
-    if stored_codes is not None:
-        top = stored_codes.agg(F.max("code_id")).first()[0]
-        first_id = (top or 0) + 1
-    store.append("procedure_codes", load.load_procedure_codes(raw, first_id))
+    store.append("procedure_codes", load.procedure_code_rows(raw).select("claim_id", "procedure_code"), id_column="code_id")
 
 
 LOADERS = {"claims_master": _load_claims, "claims_payment": _load_payments, "policy_premium": _load_premiums,
@@ -81,6 +78,7 @@ TABLE_COLUMNS = {"claims_master": load.CLAIMS_MASTER_COLUMNS, "claims_payment":
 
 def run_load(spark: SparkSession, raw: dict[str, DataFrame], store: TableStore) -> None:
     """Load the raw feeds into ``store`` (creating the tables on first use)."""
+    create_tables(store)
     for table in TABLE_ORDER:
         LOADERS[table](raw[TABLE_FEEDS[table]], store)
     store.replace("quarantine", quarantine_rejected_records(raw))
@@ -107,6 +105,17 @@ def claims_etl(spark: SparkSession, root: str, runs: int = 1, store: TableStore
     return table_counts(spark, store)
 
 
+def create_claim_tables(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Declare the claims tables, load them, declare them again, and describe each column as the store has it then."""
+    store = store or TableStore.fresh(spark, "claims-tables")
+    create_tables(store)
+    counts = claims_etl(spark, root, store=store)
+    create_tables(store)
+    columns = [(table, f.name, i, f.dataType.simpleString(), not f.nullable)
+               for table in CLAIM_TABLES for i, f in enumerate((f for f in store.declared(table) if "version" not in f.metadata), 1)]
+    return spark.createDataFrame(columns, "table_name string, column_name string, position int, data_type string, required boolean").join(counts, "table_name")
+
+
 def load_files(spark: SparkSession, claims: str, payments: str, premiums: str, documents: str, store: TableStore) -> None:
     """Run the load from folders of delimited extracts and of JSON documents, one per file."""
     run_load(spark, {

@@ -158,6 +158,8 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     The body is parsed into a variant column in its own projection, so each
     document is parsed exactly once however many fields are read from it.
     """
+    # Of a field given twice, the last value counts.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     parsed = raw.select(
         "doc_path", "received_at",
         json_object("body").alias("_v"),
@@ -235,18 +237,10 @@ def procedure_code_rows(raw: DataFrame) -> DataFrame:
                     F.variant_get(F.col("code"), "$", "string").alias("procedure_code")))
 
 
-def load_procedure_codes(raw: DataFrame, first_id: int | Column = 1) -> DataFrame:
-    """Rows one load appends to procedure_codes, with new unique 64-bit ids.
-
-    Ids are ``first_id`` plus ``monotonically_increasing_id()``, which is
-    unique across partitions and, over a deterministic input, reproduced
-    identically when a lost task is recomputed. Pass the stored maximum plus
-    one as ``first_id`` to keep ids unique across loads.
-    """
-    rows = procedure_code_rows(raw)
-    start = first_id if isinstance(first_id, Column) else F.lit(first_id).cast("bigint")
-    return rows.select(
-        (start + F.monotonically_increasing_id()).alias("code_id"),
+def load_procedure_codes(raw: DataFrame) -> DataFrame:
+    """procedure_codes as one load into an empty table makes it, with unique 64-bit ids."""
+    return procedure_code_rows(raw).select(
+        (F.monotonically_increasing_id() + 1).alias("code_id"),
         "claim_id",
         "procedure_code",
     )

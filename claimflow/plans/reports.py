@@ -30,6 +30,7 @@ from claimflow.functions.features import (
     two_place_ratio,
     whole_years_between,
 )
+from claimflow.operators.percentile import exact_percentiles
 from claimflow.plans.load import (
     CLAIM_DETAILS_COLUMNS,
     CLAIMS_MASTER_COLUMNS,
@@ -332,18 +333,16 @@ def _premium_summary(banded: DataFrame) -> DataFrame:
 
 
 def premium_quartiles(t: ClaimsTables) -> DataFrame:
-    """Premium summary per quartile band, cut at the continuous 25th/50th/75th percentiles."""
-    pol = policies(t, "premium_amount")
-    cuts = pol.agg(F.percentile("premium_amount", [0.25, 0.5, 0.75])).scalar()
-    p = F.col("premium_amount")
-    banded = pol.withColumn("_cuts", cuts).select(
-        "premium_amount",
-        F.when(p <= F.col("_cuts")[0], F.lit("Q1: 0-25%"))
-        .when(p <= F.col("_cuts")[1], F.lit("Q2: 26-50%"))
-        .when(p <= F.col("_cuts")[2], F.lit("Q3: 51-75%"))
-        .otherwise(F.lit("Q4: 76-100%")).alias("premium_bucket"),
-    )
-    return _premium_summary(banded)
+    """Premium summary per quartile band, cut at the continuous 25th/50th/75th percentiles.
+
+    The premiums are written once, since finding the cuts reads them several times.
+    """
+    pol = written_once(policies(t, "premium_amount"), "premiums")
+    band, p = F.lit("Q4: 76-100%"), F.col("premium_amount")
+    cuts = exact_percentiles(pol, "premium_amount", [0.25, 0.5, 0.75])
+    for cut, name in zip(reversed(cuts or []), ("Q3: 51-75%", "Q2: 26-50%", "Q1: 0-25%")):
+        band = F.when(p <= cut, F.lit(name)).otherwise(band)
+    return _premium_summary(pol.withColumn("premium_bucket", band))
 
 
 def premium_ranges(t: ClaimsTables) -> DataFrame:

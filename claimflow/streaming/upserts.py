@@ -114,10 +114,8 @@ def _document_batch(store: TableStore) -> Callable[[DataFrame, int], None]:
         docs = load.accepted_documents(batch).select(
             "claim_id", "diagnosis", "service_date", "provider", F.lit("USA").alias("country"), *DOCUMENT_ORDER)
         store.append("claim_details", latest_by_key(docs, ["claim_id"], DOCUMENT_ORDER), batch=str(batch_id))
-        stored = store.read_appended("procedure_codes")
-        # A batch is stored once, with ids above those of every batch before it.
-        top = stored.agg(F.max("code_id")).first()[0] if stored is not None else None
-        store.append("procedure_codes", load.load_procedure_codes(batch, (top or 0) + 1), batch=f"{batch_id}-codes")
+        # A batch is stored once, under ids of its own.
+        store.append("procedure_codes", load.procedure_code_rows(batch).select("claim_id", "procedure_code"), batch=f"{batch_id}-codes", id_column="code_id")
 
     return handle
 
