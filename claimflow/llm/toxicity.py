@@ -1,91 +1,163 @@
 """Toxicity by two Kneser-Ney models, one of toxic and one of ordinary documents.
 
-Both are bigram models with absolute discounting over all words and bigrams, rare
-ones included. What the discount frees goes to a backoff distribution that they
-share: in how many of the two classes a word or bigram occurs. An expression seen
-once therefore speaks softly for its class, one seen ten times clearly, and one
-never seen for neither.
+Both are bigram models over all words, rare ones included. What absolute discounting
+takes from the words seen after a context goes, in proportion to how many different
+words followed it, to a distribution by the number of different words that a word
+follows in its class. What is discounted there goes to backoff counts that the models
+share, those of the bigrams that both classes have, and evenly to all words. An expression seen once
+therefore speaks softly for its class, one seen ten times clearly.
+
+Words and bigrams are known by 64-bit hashes, so no dictionary of them is needed.
 The length-normalised difference of the two log-likelihoods, over the whole text
-and over its most toxic stretch, is turned into a probability by a logistic
-regression on documents that the word counts haven't seen.
+and over its most toxic words and stretches, is turned into a probability by a logistic
+regression on documents that the counts haven't seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import bounded_sample, for_tasks, settled
-from claimflow.llm.words import count_words, letter_words
+from claimflow.llm.tables import bounded_sample, for_tasks, narrow_batches, settled
+from claimflow.llm.words import letter_words
 
-DISCOUNT = 0.75
-STRETCHES = (1, 8, 40)
+LEAST_DISCOUNT, MOST_DISCOUNT = 0.1, 0.95
+#: Numbers of the most toxic words, and lengths of the most toxic stretches, that are judged beside the whole text.
+MOST_TOXIC, STRETCHES = (1, 2, 4), (8, 40)
 
 
-class ToxicityModel:
-    """Log-likelihood ratios of words and bigrams, and the calibration of their means.
+def hashed_bigrams(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of ``text``: hashes of the word before it (0 at the start), of the word, and of both."""
+    words = letter_words(text)
+    word = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    before = np.concatenate([np.zeros(min(len(word), 1), np.uint64), word[:-1]])
+    both = (before ^ (word >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) ^ word
+    return before.view(np.int64), word.view(np.int64), both.view(np.int64)
 
-    Id 0 stands for every word outside the vocabulary and for the start of a text.
-    """
 
-    def __init__(self, vocabulary: list[bytes]):
-        self.ids = {word: i + 1 for i, word in enumerate(vocabulary)}
-        self.size = len(vocabulary) + 1
-        self.weights = np.zeros(2 + len(STRETCHES))
-
-    def word_ids(self, text: str | None) -> np.ndarray:
-        words = letter_words(text)
-        return np.fromiter(map(self.ids.get, words, repeat(0)), np.int64, len(words))
-
-    def bigrams(self, text: str | None) -> np.ndarray:
-        """Each word with the one before it, as one number."""
-        ids = self.word_ids(text)
-        return np.concatenate([[0], ids[:-1]]) * self.size + ids if len(ids) else ids
-
-    def learn(self, words: pd.DataFrame, contexts: pd.DataFrame) -> None:
-        """Fit single words to totals, ``ordinary`` and ``toxic``, as ``bigram_totals`` gives them."""
-        counts = self._by_id(words)
-        sizes = counts.sum(1, keepdims=True)
-        shared = DISCOUNT * np.maximum((counts > 0).sum(0), 1) / sizes.sum()
-        single = np.maximum(counts - DISCOUNT, 0) / sizes + shared
-        self.single = np.log(single[1] / single[0])
-        self.leaning = single / ((sizes * single).sum(0) / sizes.sum())  # of a word towards each class
-        self.followed = self._by_id(contexts)
-
-    def bigram_ratios(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Log-likelihood ratios of bigrams with these ``counts`` (class, bigram)."""
-        before, word = np.divmod(bigrams, self.size)
-        followed = self.followed[:, before]
-        shared = DISCOUNT * (counts > 0).sum(0) / followed.sum(0)
-        seen = np.maximum(counts - DISCOUNT, 0) / np.maximum(followed, 1) + shared * self.leaning[:, word]
-        return np.log(seen[1] / seen[0]).astype(np.float32)
-
-    def keep(self, bigrams: np.ndarray, ratios: np.ndarray) -> None:
-        """Take the ratios of all ``bigrams``, which are in order; what they were computed from goes."""
-        self.known, self.ratio = bigrams, ratios
-        del self.leaning, self.followed
-
-    def _by_id(self, totals: pd.DataFrame) -> np.ndarray:
-        return np.stack([np.bincount(totals["id"].to_numpy(np.int64), totals[c].to_numpy(float), self.size) for c in ("ordinary", "toxic")])
+def count_bigrams(labelled: DataFrame) -> DataFrame:
+    """(both, before, word, ordinary, toxic): how often each bigram of ``text`` occurs in either class."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [hashed_bigrams(t) for t in batch["text"].to_pylist()]
+            before, word, both = (np.concatenate([np.zeros(0, np.int64), *part]) for part in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+            toxic = np.repeat(batch["toxic"].to_numpy(), [len(f[0]) for f in found])
+            kinds, first, at = np.unique(both, return_index=True, return_inverse=True)
+            n = [np.bincount(at, toxic == label, len(kinds)).astype(np.int64) for label in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (kinds, before[first], word[first], *n)], names=["both", "before", "word", "ordinary", "toxic"])
+
+    narrow_batches(labelled)
+    return (labelled.select("text", "toxic").mapInArrow(counted, "both long, before long, word long, ordinary long, toxic long")
+            .groupBy("both", "before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+
+
+def discount(ones: int, twos: int) -> float:
+    """What to take from every count, given how many counts are one and how many are two."""
+    return min(max(ones / max(ones + 2 * twos, 1), LEAST_DISCOUNT), MOST_DISCOUNT)
+
+
+@dataclass
+class LogRatios:
+    """Log of the toxic over the ordinary probability: of seen bigrams, and of the parts that others are made of."""
+
+    bigrams: tuple[np.ndarray, np.ndarray]
+    contexts: tuple[np.ndarray, np.ndarray]
+    words: tuple[np.ndarray, np.ndarray]
+    unseen_word: float
+
+    @staticmethod
+    def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: np.ndarray | float) -> np.ndarray:
+        known, values = table
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[at] == keys, values[at], missing)
+
+    def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The log ratio of every word of ``text`` after the one before it, and that of the word alone."""
+        before, word, both = hashed_bigrams(text)
+        alone = self._find(self.words, word, self.unseen_word)
+        return self._find(self.bigrams, both, self._find(self.contexts, before, 0.0) + alone), alone
+
+
+def log_ratios(bigrams: DataFrame) -> LogRatios | None:
+    """Both Kneser-Ney models over ``bigrams``, as ``count_bigrams`` gives them; None if a class has no word."""
+    kinds = {"ordinary": F.count_if(F.col("ordinary") > 0), "toxic": F.count_if(F.col("toxic") > 0), "shared": F.count_if((F.col("ordinary") > 0) & (F.col("toxic") > 0))}
+
+    def rare(names: list[str]) -> list[Column]:
+        return [F.count_if(F.col(c) == n).alias(f"{c}_{n}") for c in names for n in (1, 2)]
+
+    words = settled(bigrams.groupBy("word").agg(*(n.alias(c) for c, n in kinds.items())))
+    # Per class: different bigrams, and different words.
+    sums = words.agg(*(F.sum(c).alias(f"{c}_bigrams") for c in kinds), *(F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in kinds),
+                     *rare([*kinds]), F.count("*").alias("known")).first()
+    if not sums.ordinary_words or not sums.toxic_words:
+        return None
+    lower = {c: discount(sums[f"{c}_1"], sums[f"{c}_2"]) for c in kinds}
+    uses = bigrams.agg(*rare(["ordinary", "toxic"])).first()
+    upper = {c: discount(uses[f"{c}_1"], uses[f"{c}_2"]) for c in ("ordinary", "toxic")}
+
+    def discounted(count: Column, taken: float, total: Column | int, different: Column | int, backoff: Column | float) -> Column:
+        return F.greatest(count - taken, F.lit(0.0)) / total + taken * different / total * backoff
+
+    # One place is left for all words never seen.
+    place = 1 / (sums.known + 1)
+    spread = lower["shared"] * sums.shared_words / sums.shared_bigrams if sums.shared_bigrams else 1.0
+    shared = F.greatest(F.col("shared") - lower["shared"], F.lit(0.0)) / max(sums.shared_bigrams, 1) + spread * place
+    single, unseen = {}, {}
+    for c in ("ordinary", "toxic"):
+        total, different = sums[f"{c}_bigrams"], sums[f"{c}_words"]
+        single[c] = discounted(F.col(c), lower[c], total, different, shared)
+        unseen[c] = lower[c] * different / total * spread * place
+    words = settled(words.select("word", *(p.alias(f"{c}_single") for c, p in single.items())))
+
+    contexts = settled(bigrams.groupBy("before").agg(
+        *(F.sum(c).alias(f"{c}_after") for c in single), *(kinds[c].alias(f"{c}_different") for c in single)))
+
+    def likelihood(c: str) -> Column:
+        after = F.col(f"{c}_after")
+        return F.when(after > 0, discounted(F.col(c), upper[c], F.greatest(after, F.lit(1)), F.col(f"{c}_different"), F.col(f"{c}_single"))).otherwise(F.col(f"{c}_single"))
+
+    def backoff(c: str) -> Column:
+        after = F.col(f"{c}_after")
+        return F.when(after > 0, upper[c] * F.col(f"{c}_different") / F.greatest(after, F.lit(1))).otherwise(1.0)
+
+    def table(rows: DataFrame, key: str, toxic: Column, ordinary: Column) -> tuple[np.ndarray, np.ndarray]:
+        found = rows.select(key, F.log(toxic / ordinary).cast("float").alias("ratio")).toArrow()
+        keys, values = found[key].to_numpy(), found["ratio"].to_numpy()
+        order = np.argsort(keys)
+        return keys[order], values[order]
+
+    seen = bigrams.join(contexts, "before").join(words, "word")
+    return LogRatios(table(seen, "both", likelihood("toxic"), likelihood("ordinary")), table(contexts, "before", backoff("toxic"), backoff("ordinary")),
+                     table(words, "word", F.col("toxic_single"), F.col("ordinary_single")), float(np.log(unseen["toxic"] / unseen["ordinary"])))
+
+
+@dataclass
+class ToxicityModel:
+    """The log ratios, which all tasks share, and the calibration of their means."""
+
+    ratios: Broadcast
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(2 + len(MOST_TOXIC) + len(STRETCHES)))
 
     def features(self, text: str | None) -> np.ndarray:
-        """1, the mean log ratio over the text, and the highest mean over stretches of it."""
-        bigrams = self.bigrams(text)
-        if not len(bigrams):
-            return np.array([1.0] + [0.0] * (1 + len(STRETCHES)))
-        ratio = self.single[bigrams % self.size]
-        if len(self.known):
-            at = np.minimum(np.searchsorted(self.known, bigrams), len(self.known) - 1)
-            ratio = np.where(self.known[at] == bigrams, self.ratio[at], ratio)
-        total = np.concatenate([[0.0], np.cumsum(ratio)])
-        best = [(total[min(n, len(ratio)):] - total[:len(total) - min(n, len(ratio))]).max() / n for n in STRETCHES]
-        return np.array([1.0, total[-1] / len(ratio), *best])
+        """1, the mean log ratio over the text, and means over its most toxic words and stretches.
+
+        The latter take words alone: a bigram after a rare word says little.
+        """
+        ratio, alone = self.ratios.value.of(text)
+        if not len(ratio):
+            return np.array([1.0] + [0.0] * (len(self.weights) - 1))
+        highest, total = np.sort(alone)[::-1], np.concatenate([[0.0], np.cumsum(alone)])
+        best = [(total[min(n, len(alone)):] - total[:len(total) - min(n, len(alone))]).max() / n for n in STRETCHES]
+        return np.array([1.0, ratio.mean(), *(highest[:n].sum() / n for n in MOST_TOXIC), *best])
 
     def calibrate(self, features: np.ndarray, labels: np.ndarray, steps: int = 30) -> None:
         """Logistic regression by Newton steps, with a slight pull to zero."""
@@ -99,63 +171,27 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.weights, -30, 30))))
 
 
-def bigram_totals(pairs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """Totals of distinct (bigram, ordinary, toxic) by word and by the word before, at most ``size`` rows each."""
-    def by(word: Column) -> DataFrame:
-        return pairs.groupBy(word.alias("id")).agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-
-    return by(F.col("bigram") % size), by(F.expr(f"bigram div {size}"))
-
-
 def train_toxicity_model(labelled: DataFrame, max_documents: int = 16_000) -> ToxicityModel | None:
     """Learn from ``text`` and ``toxic`` (0 or 1) of about ``max_documents`` rows.
 
-    Two thirds are counted, the others calibrate. Bigrams are counted and weighed
-    on the executors, which send one ratio for each distinct one. None if either class
-    is missing from one of the two parts.
+    Two thirds are counted, the others calibrate. Counts and probabilities are
+    computed on the executors, which send a hash and a ratio for each distinct
+    bigram and word. None if either class is missing from one of the two parts.
     """
     rows = labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     rows = bounded_sample(rows, "doc_id", max_documents)
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(3))
-    counted, aside = rows.where(part > 0).select("text", "toxic"), rows.where(part == 0).select("text", "toxic")
-
-    vocabulary = count_words(counted).select("word").toPandas()
-    model = ToxicityModel(sorted(map(bytes, vocabulary["word"])))
-    shared = for_tasks(rows, model)
-
-    def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label in (0, 1):
-                found = [shared.value.bigrams(t.as_py()) for t, x in zip(batch["text"], batch["toxic"]) if x.as_py() == label]
-                kinds, n = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(n * (1 - label)), pa.array(n * label)], names=["bigram", "ordinary", "toxic"])
-
-    pairs = settled(counted.mapInArrow(bigrams, "bigram long, ordinary long, toxic long").groupBy("bigram")
-                    .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
-    shared.destroy()
-    words, contexts = (totals.toPandas() for totals in bigram_totals(pairs, model.size))
-    if not words["ordinary"].any() or not words["toxic"].any():
+    ratios = log_ratios(settled(count_bigrams(rows.where(part > 0))))
+    if ratios is None:
         return None
-    model.learn(words, contexts)
-    learnt = for_tasks(rows, model)
-
-    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.stack([batch["ordinary"].to_numpy(), batch["toxic"].to_numpy()])
-            yield pa.RecordBatch.from_arrays([batch["bigram"], pa.array(learnt.value.bigram_ratios(batch["bigram"].to_numpy(), counts))], names=["bigram", "ratio"])
-
-    ratios = pairs.mapInArrow(weighed, "bigram long, ratio float").orderBy("bigram").toArrow()
-    learnt.destroy()
-    model.keep(ratios["bigram"].to_numpy(), ratios["ratio"].to_numpy())
-    trained = for_tasks(rows, model)
+    model = ToxicityModel(for_tasks(rows, ratios))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [trained.value.features(t.as_py()).tolist() for t in batch["text"]]
+            rows = [model.features(t).tolist() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch["toxic"]], names=["features", "toxic"])
 
-    unseen = aside.mapInArrow(features, "features array<double>, toxic int").toPandas()
-    trained.destroy()
+    unseen = rows.where(part == 0).select("text", "toxic").mapInArrow(features, "features array<double>, toxic int").toPandas()
     if unseen["toxic"].nunique() < 2:
         return None
     model.calibrate(np.array(unseen["features"].tolist()), unseen["toxic"].to_numpy())
@@ -170,10 +206,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
-    shared = for_tasks(docs, model)
+    narrow_batches(docs)
 
     @F.pandas_udf("double")
     def scored(texts):
-        return pd.Series([shared.value.score(t) for t in texts], dtype=float)
+        return pd.Series([model.score(t) for t in texts], dtype=float)
 
     return docs.withColumn("score", scored("text"))
