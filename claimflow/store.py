@@ -13,7 +13,7 @@ again, so a stream may replay it.
 
 A table may be declared before its first load. Every write is then held against the
 declaration. Ids for new rows of an appended table start above those of all earlier
-batches; each batch records its last id, so no stored row is read for that.
+batches; each batch records its last id, so no row of an earlier one is read for that.
 
 Nothing here deletes files: old versions remain until their owner removes
 them.
@@ -24,7 +24,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,9 +143,10 @@ class TableStore:
             self._conforming(table, df).write.parquet(folder)
             return
         last = max((self._last_id(b) or 0 for b in batches.values() if b.endswith(_NUMBERED)), default=0)
-        numbered, seen = df.select((F.lit(last + 1) + F.monotonically_increasing_id()).alias(id_column), "*"), Observation()
-        self._conforming(table, numbered).observe(seen, F.max(id_column).alias("last")).write.parquet(folder + _NUMBERED)
-        self._fs.create(self._path(f"{folder}{_NUMBERED}/{_LAST_ID}{seen.get['last'] or last}"), False).close()
+        numbered = self._conforming(table, df.select((F.lit(last + 1) + F.monotonically_increasing_id()).alias(id_column), "*"))
+        numbered.write.parquet(folder + _NUMBERED)
+        highest = self.spark.read.schema(numbered.schema).parquet(folder + _NUMBERED).agg(F.max(id_column)).first()[0]
+        self._fs.create(self._path(f"{folder}{_NUMBERED}/{_LAST_ID}{highest or last}"), False).close()
 
     def read_appended(self, table: str) -> DataFrame | None:
         """All batches of an appended table; before the first, no rows if it is declared, else None."""
