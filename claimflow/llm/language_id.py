@@ -8,10 +8,11 @@ trying length 4 first and then shorter ones.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,87 +29,94 @@ def _grams(word: bytes, n: int) -> list[bytes]:
     return [marked[i:i + n].encode() for i in range(len(marked) - n + 1)]
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(parts: Iterable[bytes], level: int) -> np.ndarray:
+    """64-bit keys of words (level 0) or of n-grams (level n)."""
+    return np.fromiter((xxhash.xxh64_intdigest(p, level) for p in parts), np.uint64).view(np.int64)
+
+
+def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, level, key, n): uses of every word and of the n-grams in them."""
     for batch in batches:
-        counts: dict[str, Counter] = defaultdict(Counter)
+        words: dict[str, Counter] = defaultdict(Counter)
         for text, lang in zip(batch["text"], batch["lang"]):
-            counts[lang.as_py()].update(letter_words(text.as_py()))
-        rows = [(lang, word, n) for lang, c in counts.items() for word, n in c.items()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x, t) for x, t in zip(zip(*rows) if rows else ([], [], []), (pa.string(), pa.binary(), pa.int64()))],
-            names=["lang", "word", "n"])
+            words[lang.as_py()].update(letter_words(text.as_py()))
+        for lang, counts in words.items():
+            for level in range(LONGEST_GRAM + 1):
+                found = counts
+                if level:
+                    found = Counter()
+                    for word, n in counts.items():
+                        for gram in _grams(word, level):
+                            found[gram] += n
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(found), pa.string()), pa.array([level] * len(found), pa.int32()),
+                     pa.array(_keys(found, level)), pa.array(found.values(), pa.int64())], names=["lang", "level", "key", "n"])
 
 
 class LanguageModel:
-    """Log frequencies by language of words and, under a length prefix, of n-grams."""
+    """Log frequencies by language of words and n-grams, found by their sorted keys."""
 
-    def __init__(self, langs: list[str], counts: dict[bytes, dict[str, int]]):
+    def __init__(self, langs: list[str], lang: np.ndarray, level: np.ndarray, key: np.ndarray, n: np.ndarray):
+        """One entry per use count ``n``: place in ``langs``, level and key."""
         self.langs = langs
-        column = {lang: i for i, lang in enumerate(langs)}
-        tables: list[dict[bytes, np.ndarray]] = [defaultdict(lambda: np.zeros(len(langs))) for _ in range(LONGEST_GRAM + 1)]
-        for word, by_lang in counts.items():
-            votes = np.zeros(len(langs))
-            for lang, n in by_lang.items():
-                votes[column[lang]] = n
-            tables[0][word] = votes
-            for n in range(1, LONGEST_GRAM + 1):
-                for gram in _grams(word, n):
-                    tables[n][gram] += votes
-        self.index: list[dict[bytes, int]] = []
-        rows, start = [], 0
-        for table in tables:
-            self.index.append({key: start + i for i, key in enumerate(table)})
-            if table:
-                votes = np.array(list(table.values()))
-                rows.append(np.log((votes + 0.5) / (votes.sum(0) + 0.5 * len(votes))))
-                start += len(votes)
-        self.weights = np.concatenate(rows) if rows else np.zeros((0, len(langs)))
-
-    def backoff(self, word: bytes) -> list[int]:
-        """Rows of the longest known n-grams of an unseen word; none if no character is known."""
-        for n in range(LONGEST_GRAM, 0, -1):
-            known = self.index[n]
-            if found := [known[g] for g in _grams(word, n) if g in known]:
-                return found
-        return []
+        self.keys, first, row = np.unique(key, return_index=True, return_inverse=True)
+        votes = np.zeros((len(self.keys), len(langs)))
+        np.add.at(votes, (row, lang), n)
+        for i in range(LONGEST_GRAM + 1):
+            part = level[first] == i
+            votes[part] = np.log((votes[part] + 0.5) / (votes[part].sum(0) + 0.5 * part.sum()))
+        self.weights = votes.astype(np.float32)
+
+    def _rows(self, parts: Iterable[bytes], level: int) -> np.ndarray:
+        """Rows of the weights; -1 for what was never seen."""
+        wanted = _keys(parts, level)
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, at, -1)
+
+    def _backoff(self, words: list[bytes], uses: np.ndarray) -> np.ndarray:
+        """Votes of unseen words through the longest n-grams that are known; none if no character is."""
+        total = np.zeros(len(self.langs))
+        for level in range(LONGEST_GRAM, 0, -1):
+            grams = [_grams(word, level) for word in words]
+            rows = self._rows((g for of_word in grams for g in of_word), level)
+            word = np.repeat(np.arange(len(words)), list(map(len, grams)))[rows >= 0]
+            known = np.bincount(word, minlength=len(words))
+            total += (uses[word] / known[word]) @ self.weights[rows[rows >= 0]]
+            words, uses = [w for w, n in zip(words, known) if not n], uses[known == 0]
+            if not words:
+                break
+        return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of ``text`` and its share of the belief, 0 to 1."""
         words = letter_words(text)
         if not self.langs or not words or not any(c.isalpha() for c in text):
             return UNDETERMINED, 0.0
-        known, rows, share = self.index[0], [], []
-        for word, n in Counter(words).items():
-            row = known.get(word)
-            if row is not None:
-                rows.append(row)
-                share.append(n)
-            elif found := self.backoff(word):
-                rows += found
-                share += [n / len(found)] * len(found)
+        counts = Counter(words)
+        uses, rows = np.fromiter(counts.values(), float, len(counts)), self._rows(counts, 0)
+        total = uses[rows >= 0] @ self.weights[rows[rows >= 0]].astype(float)
+        if (rows < 0).any():
+            total += self._backoff([w for w, row in zip(counts, rows) if row < 0], uses[rows < 0])
         # The mean vote counts as much as some tens of words, so that long texts don't all score 1.
-        total = np.asarray(share) @ self.weights[rows] if rows else np.zeros(len(self.langs))
         total *= min(1.0, 30 / len(words))
         belief = np.exp(total - total.max())
         best = int(belief.argmax())
         return self.langs[best], float(belief[best] / belief.sum())
 
 
-def train_language_model(labelled: DataFrame, max_documents: int = 5000, min_count: int = 3) -> LanguageModel:
+def train_language_model(labelled: DataFrame, max_documents: int = 5000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of about ``max_documents`` labelled documents.
 
-    Rows where either is null are ignored. Words are counted on the executors;
-    the driver receives those seen ``min_count`` times, which the sample bounds.
+    Rows where either is null are ignored. All words and n-grams of the sample are
+    counted on the executors; the driver receives a key and a number for each.
     """
     narrow_batches(labelled)
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    counted = (bounded_sample(known, "doc_id", max_documents).select("text", "lang")
-               .mapInArrow(_word_counts, "lang string, word binary, n long")
-               .groupBy("word", "lang").agg(F.sum("n").alias("n"))
-               .groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.sum("n").alias("n"))
-               .where(F.col("n") >= min_count).select("word", "by_lang"))
-    counts = {bytes(row["word"]): row["by_lang"] for row in counted.toLocalIterator()}
-    return LanguageModel(sorted({lang for c in counts.values() for lang in c}), dict(sorted(counts.items())))
+    counts = (bounded_sample(known, "doc_id", max_documents).select("text", "lang")
+              .mapInArrow(_votes, "lang string, level int, key long, n long")
+              .groupBy("lang", "level", "key").agg(F.sum("n").alias("n")).toArrow())
+    langs, place = np.unique(np.array(counts["lang"].to_pylist(), object).astype(str), return_inverse=True)
+    return LanguageModel(langs.tolist(), place, *(counts[c].to_numpy() for c in ("level", "key", "n")))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
