@@ -29,6 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _FIRST_SPLIT = re.compile(rb"[!-~](?= )")
 _LAST_SPLIT = re.compile(rb".*[!-~](?= )", re.DOTALL)
 
+#: The split pattern can't step back over white space much longer than this.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 _WINDOW_BYTES = 8
 _MEAN_CHUNK_BYTES = 1024
 _REUSED_BYTES = 8 * 2**20
@@ -64,6 +67,7 @@ class ByteBpe:
         self.vocabulary = vocabulary
         self.encoding = tiktoken.Encoding(
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary["ranks"], special_tokens=vocabulary["special"])
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary["ranks"], special_tokens={})
         self.tokens = {i: token for token, i in vocabulary["ranks"].items()}
         self.tokens |= {i: token.encode() for token, i in vocabulary["special"].items()}
         self.weights = np.random.default_rng(7).integers(1, 2**32, 256, dtype=np.uint32)
@@ -73,8 +77,24 @@ class ByteBpe:
     def __reduce__(self):
         return ByteBpe, (self.vocabulary,)
 
+    def encode_at_once(self, text: str) -> np.ndarray:
+        """Ids of ``text``, without looking for chunks.
+
+        Very long white space is one piece, but for its last character where a word follows.
+        """
+        parts, start = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            end = space.end()
+            if end < len(text) and not text.startswith(tuple(self.vocabulary["special"]), end):
+                end -= 1
+            parts += [self.encoding.encode_to_numpy(text[start:space.start()], allowed_special="all"),
+                      self.unsplit.encode_to_numpy(text[space.start():end])]
+            start = end
+        last = self.encoding.encode_to_numpy(text[start:], allowed_special="all")
+        return np.concatenate([*parts, last]) if parts else last
+
     def _ids(self, part: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(part.decode(), allowed_special="all")
+        return self.encode_at_once(part.decode())
 
     def _shared_ids(self, part: bytes) -> np.ndarray:
         ids = self.met.get(part)
@@ -99,17 +119,17 @@ class ByteBpe:
         return [data[a:b] for a, b in zip(edges, edges[1:]) if a < b]
 
     def encode(self, text: str | None) -> np.ndarray:
-        parts, join = [], b""
+        parts, join = [], []
         for chunk in self.chunks((text or "").encode()):
             first, last = _FIRST_SPLIT.search(chunk), _LAST_SPLIT.match(chunk)
             if first is None:
-                join += chunk
+                join.append(chunk)
                 continue
-            parts.append(self._ids(join + chunk[:first.end()]))
+            parts.append(self._ids(b"".join([*join, chunk[:first.end()]])))
             if first.end() < last.end():
                 parts.append(self._shared_ids(chunk[first.end():last.end()]))
-            join = chunk[last.end():]
-        parts.append(self._ids(join))
+            join = [chunk[last.end():]]
+        parts.append(self._ids(b"".join(join)))
         return np.concatenate(parts)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -205,7 +205,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
         size = 0
         for batch in batches:
             for name, text in zip(batch["doc_id"], batch["text"]):
-                held.append(np.append(shared.value.encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), np.uint32(end_id)))
+                held.append(np.append(shared.value.encode_at_once(text.as_py() or ""), np.uint32(end_id)))
                 names.append(name.as_py())
                 size += len(held[-1])
                 if size >= BLOCK_IDS:
