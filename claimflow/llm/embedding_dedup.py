@@ -1,8 +1,8 @@
 """Near-duplicate vectors by rotated binary codes and multi-index Hamming tables.
 
 Iterative quantisation turns the principal axes of a sample so that the signs of
-the coordinates keep as much of the vectors as possible. The 64 signs, or as
-many as there are dimensions, are the vector's code. Twelve tables each file the
+the coordinates keep as much of the vectors as possible. The 64 signs are the
+vector's code; vectors of fewer dimensions are turned in several ways. Twelve tables each file the
 vectors under 16 bits of the code, together with their label. Vectors that meet
 in a table are compared by cosine on the original values.
 
@@ -37,17 +37,19 @@ def fit_rotation(sample: np.ndarray, bits: int = 64, steps: int = 30) -> np.ndar
     """Directions (dimension, bit) whose signs are the code of a vector.
 
     The leading principal axes of the unit vectors in ``sample``, turned until
-    turned coordinates and their signs agree best.
+    turned coordinates and their signs agree best. With fewer dimensions than
+    bits, further turns start elsewhere and take fewer steps, so that they differ.
     """
-    bits = min(bits, sample.shape[1])
     _, axes = np.linalg.eigh(sample.T @ sample)
     axes = axes[:, ::-1][:, :bits]
-    turn, _ = np.linalg.qr(np.random.default_rng(3).normal(size=(bits, bits)))
-    flat = sample @ axes
-    for _ in range(steps):
-        left, _, right = np.linalg.svd(flat.T @ np.where(flat @ turn >= 0, 1.0, -1.0))
-        turn = left @ right
-    return axes @ turn
+    flat, width, rng, turns = sample @ axes, axes.shape[1], np.random.default_rng(3), []
+    while len(turns) * width < bits:
+        turn, _ = np.linalg.qr(rng.normal(size=(width, width)))
+        for _ in range(2 if turns else steps):
+            left, _, right = np.linalg.svd(flat.T @ np.where(flat @ turn >= 0, 1.0, -1.0))
+            turn = left @ right
+        turns.append(turn)
+    return (axes @ np.concatenate(turns, 1))[:, :bits]
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -89,7 +91,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, max_sample:
     more. component_id is the smallest vec_id reachable by links, itself included;
     kept marks the row of that id. Null labels and vectors that are null, zero, of
     another length than most or not finite throughout link with nothing. Rows
-    without vec_id are left out. A vec_id that occurs with several vectors has
+    without vec_id are left out, and rows that repeat another count once. A vec_id that occurs with several vectors has
     the links of all of them together. Other columns are not read.
     """
     ids = vectors.where("vec_id IS NOT NULL").select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
@@ -98,7 +100,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, max_sample:
     alone = ids.select("vec_id").distinct()
     if common is None:
         return alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    good = good.where(F.size("vector") == common["n"])
+    good = good.where(F.size("vector") == common["n"]).distinct()  # a row delivered twice is no link
     kinds = settled(good.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
     sample = bounded_sample(kinds, "id", max_sample).select("vector").toArrow()["vector"].combine_chunks()
     shared = for_tasks(vectors, fit_rotation(unit_rows(sample)))
