@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.tables import settled
+from claimflow.llm.tables import on_columns, settled
 
 STRETCHES = 4096
 #: More sources than this are joined by a shuffle instead of being sent to every executor.
@@ -91,5 +91,9 @@ def _hinted(sources: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``."""
-    mixed = mix_to_weights(docs, weights, most).where("taken > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")))).select(*docs.columns)
+
+    def taken(seen: DataFrame) -> DataFrame:
+        times = (F.col("taken") / F.col("size")).cast("int")
+        return mix_to_weights(seen, weights, most).where("taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), times)))
+
+    return on_columns(docs, ("doc_id", "source", "text"), taken)

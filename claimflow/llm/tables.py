@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -35,6 +35,20 @@ def settled(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def on_columns(docs: DataFrame, used: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` changed by ``change``, which sees only the columns ``used``.
+
+    The other columns go along in one struct, so that whatever columns ``change``
+    adds for itself replace none of them.
+    """
+    column = {c: F.col(f"`{c}`") for c in docs.columns}
+    others = [c for c in docs.columns if c not in set(used)]
+    if not others:
+        return change(docs).select(*column.values())
+    seen = docs.select(*(column[c] for c in docs.columns if c not in others), F.struct(*(column[c] for c in others)).alias("others"))
+    return change(seen).select(*(F.col("others").getField(c).alias(c) if c in others else column[c] for c in docs.columns))
+
+
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """Rows kept out of training: crc32 of the id's text leaves remainder 1 by 3."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
