@@ -16,7 +16,10 @@ from claimflow.llm.jaccard_join import near_duplicate_classes
 from claimflow.llm.language_id import UNDETERMINED, identify_language, train_language_model
 from claimflow.llm.mixing import mixed_documents
 from claimflow.llm.secret_scan import find_secrets, labelled_findings, mask_secrets, train_secret_network
-from claimflow.llm.tables import read_table, settled
+from claimflow.llm.tables import on_columns, read_table, settled
+
+#: The columns of documents that stages read or change; any others pass through them.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +30,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(docs)
     if not model.langs:
         return docs
-    told = identify_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+
+    def told(seen: DataFrame) -> DataFrame:
+        return identify_language(seen, model).where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred"))
+
+    return on_columns(docs, COLUMNS, told)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,18 +42,26 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Rows are told apart by a key of their own, since a doc_id can be missing or occur twice.
     """
-    keyed = settled(docs.withColumn("row_key", F.monotonically_increasing_id()))
-    classes = near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = keyed.select("row_key", "doc_id").join(classes, "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+
+    def firsts(seen: DataFrame) -> DataFrame:
+        keyed = settled(seen.withColumn("row_key", F.monotonically_increasing_id()))
+        classes = near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+        kept = keyed.select("row_key", "doc_id").join(classes, "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+        return keyed.join(kept, "row_key", "left_semi")
+
+    return on_columns(docs, COLUMNS, firsts)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts masked and ``n_chars`` counted anew."""
-    found = find_secrets(docs, train_secret_network(labelled_findings(docs)))
-    changed = F.size("secrets") > 0
-    return mask_secrets(found).withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    network = train_secret_network(labelled_findings(docs))
+
+    def masked(seen: DataFrame) -> DataFrame:
+        n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        return mask_secrets(find_secrets(seen, network)).withColumn("n_chars", n_chars)
+
+    return on_columns(docs, COLUMNS, masked)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
