@@ -114,7 +114,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under a network trained on the whole corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return score_likelihood(docs, train_window_network(docs)).drop("text")
+    return score_likelihood(docs, train_window_network(docs)).select("doc_id", "mean_log_likelihood", "log_likelihood", "n_words")
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
