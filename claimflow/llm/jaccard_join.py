@@ -180,8 +180,12 @@ class _Join:
         units = settled(members.join(joined, members["member"] == joined["node"], "left")
                         .select("group", "size", "member", F.coalesce("component", "member").alias("class")))
         weight = units.groupBy("class").agg(F.count("*").alias("weight"))
-        parts = units.groupBy("group", "class").agg(F.count("*").alias("n")).join(weight, "class").select("group", "class", "weight")
-        held = settled(shared.select("shingle", "group", "size").join(parts, "group"))
+        parts = units.groupBy("group", "class").agg(F.max(F.expr("member = group")).alias("own")).join(weight, "class")
+        # Most groups are one unlinked document, a class of its own; only the others are looked up.
+        moved = settled(parts.where("weight > 1 OR class <> group").select("group", "class", "weight", "own"))
+        at = shared.select("shingle", "group", "size")
+        held = settled(at.join(moved.where("own"), "group", "left_anti").select("shingle", "group", "size", F.col("group").alias("class"), F.lit(1).cast("long").alias("weight"))
+                       .union(at.join(moved, "group").select("shingle", "group", "size", "class", "weight")))
         # The largest class at a shingle isn't compared with itself, so only the others are listed as one side.
         largest = (held.groupBy("shingle").agg(F.max(F.struct("weight", "class")).alias("top"), F.min("class").alias("x"), F.max("class").alias("y"))
                    .where("x < y").select("shingle", F.col("top.class").alias("top")))
