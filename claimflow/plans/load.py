@@ -147,6 +147,11 @@ def json_object(text: str) -> Column:
     return F.when(one, F.try_variant_get(listed, "$[0]", "variant"))
 
 
+def accept_repeated_fields(raw: DataFrame) -> None:
+    """Of a field given twice in a document, let the last value count, for the rest of the session."""
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def parse_documents(raw: DataFrame) -> DataFrame:
     """Parse claim documents once; classify each and extract its fields.
 
@@ -158,8 +163,7 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     The body is parsed into a variant column in its own projection, so each
     document is parsed exactly once however many fields are read from it.
     """
-    # Of a field given twice, the last value counts.
-    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    accept_repeated_fields(raw)
     parsed = raw.select(
         "doc_path", "received_at",
         json_object("body").alias("_v"),

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import types as T
 
 from claimflow import jobs
+from claimflow.plans.audits import document_field_audit
 from claimflow.plans.load import parse_documents
+from claimflow.sources.feeds import CLAIM_DOCUMENTS
 from claimflow.plans.schema import create_tables
 from claimflow.store import TableStore
 
@@ -54,3 +56,9 @@ def test_a_document_may_repeat_a_field(spark):
     body = '{"ClaimID": "707c35b9-f064-4a84-a020-fb083ef0b232", "Details": {"Provider": "A", "Provider": "B"}}'
     got = parse_documents(spark.createDataFrame([("d", body, None)], "doc_path string, body string, received_at timestamp")).first()
     assert (got.reason, got.provider) == (None, "B")
+
+
+def test_the_field_audit_counts_documents_that_repeat_a_field(spark):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    docs = spark.createDataFrame([('{"ClaimID": "a", "ClaimID": "b"}',)], "body string")
+    assert {r.field: r.present for r in document_field_audit({CLAIM_DOCUMENTS: docs}).collect()}["ClaimID"] == 1
