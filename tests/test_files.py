@@ -48,3 +48,8 @@ def test_a_folder_without_extracts_is_refused(spark, tmp_path):
     (tmp_path / "empty.csv").write_text("")
     with pytest.raises(FileNotFoundError):
         files.read_extracts(spark, str(tmp_path), feeds.CLAIM_RECORDS)
+
+
+def test_extracts_are_read_by_one_scan_however_many_headers_they_have(spark, delivered, capsys):
+    files.read_extracts(spark, str(delivered / "claims"), feeds.CLAIM_RECORDS).explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
