@@ -31,7 +31,7 @@ from claimflow.operators.latest import latest_by_key
 from claimflow.plans import load
 from claimflow.plans.load import DOCUMENT_ORDER
 from claimflow.sources import feeds
-from claimflow.store import TableStore
+from claimflow.store import TableStore, written_once
 
 # How each delimited feed is cleaned, its key, the stored table and its columns.
 FEED_SPECS = {
@@ -110,12 +110,13 @@ def run_feed_upsert(spark: SparkSession, folder: str, feed: str, store: TableSto
 
 def _document_batch(store: TableStore) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append("quarantine", load.rejected_documents(batch), batch=f"documents-{batch_id}")
-        docs = load.accepted_documents(batch).select(
+        parsed = written_once(load.parse_documents(batch), "parsed-documents")
+        store.append("quarantine", load.rejected_documents(parsed), batch=f"documents-{batch_id}")
+        docs = load.accepted_documents(parsed).select(
             "claim_id", "diagnosis", "service_date", "provider", F.lit("USA").alias("country"), *DOCUMENT_ORDER)
         store.append("claim_details", latest_by_key(docs, ["claim_id"], DOCUMENT_ORDER), batch=str(batch_id))
         # A batch is stored once, under ids of its own.
-        store.append("procedure_codes", load.procedure_code_rows(batch).select("claim_id", "procedure_code"), batch=f"{batch_id}-codes", id_column="code_id")
+        store.append("procedure_codes", load.procedure_code_rows(parsed).select("claim_id", "procedure_code"), batch=f"{batch_id}-codes", id_column="code_id")
 
     return handle
 
