@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from claimflow.plans import load
+from claimflow.plans import etl, load
+from claimflow.sources import feeds
 from claimflow.store import TableStore
 from claimflow.streaming import upserts
 
@@ -37,3 +38,13 @@ def test_a_stream_parses_each_document_once(spark, tmp_path, parsed):
     _check(store, upserts.run_document_ingest(spark, str(tmp_path / "documents"), store))
     assert len(parsed) == 1
     assert [r.reason for r in store.read_appended("quarantine").collect()] == ["malformed_document"]
+
+
+def test_a_load_parses_each_document_once(spark, tmp_path, parsed):
+    raw = {name: spark.createDataFrame([], ", ".join(f"{c} {'timestamp' if c == 'received_at' else 'bigint' if c == 'src_line' else 'string'}" for c in columns))
+           for name, columns in feeds.FEED_COLUMNS.items()}
+    store = TableStore(spark, str(tmp_path / "store"))
+    etl.run_load(spark, raw | {feeds.CLAIM_DOCUMENTS: _documents(spark)}, store)
+    _check(store, store.read("claim_details"))
+    assert len(parsed) == 1
+    assert [r.reason for r in store.read("quarantine").collect()] == ["malformed_document"]
