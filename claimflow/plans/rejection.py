@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +53,14 @@ def payment_rejection_model(t: ClaimsTables, path: str | None = None) -> DataFra
     A random forest is fitted to the decided payments outside the hold-out, of
     which both outcomes must occur, and saved at ``path`` (by default in the
     session's shared folder) as a Spark ML pipeline that takes ``payment_features``.
-    Categories are hashed, so their number doesn't matter.
+    Categories are hashed, so their number doesn't matter. Places that are the same in
+    all payments learnt from tell nothing and are left out, since the forest holds every
+    place of every payment.
     """
     rows = written_once(payment_features(t), "payment-features")
     model = Pipeline(stages=[
-        FeatureHasher(inputCols=CATEGORIES + NUMBERS, outputCol="features", numFeatures=512),
+        FeatureHasher(inputCols=CATEGORIES + NUMBERS, outputCol="hashed", numFeatures=512),
+        VarianceThresholdSelector(featuresCol="hashed", outputCol="features"),
         RandomForestClassifier(numTrees=60, maxDepth=7, minInstancesPerNode=10, seed=3),
     ]).fit(rows.where("label IS NOT NULL AND NOT in_holdout"))
     model.save(path or f"{work_root(rows.sparkSession)}/rejection-model-{uuid.uuid4().hex}")

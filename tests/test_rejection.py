@@ -19,3 +19,10 @@ def test_held_out_payments_are_ranked_by_rejection(spark, data_dir, tmp_path):
     area = BinaryClassificationEvaluator(rawPredictionCol="rejection_probability").evaluate(decided)
     assert area >= 0.6, area
     assert PipelineModel.load(path).transform(features.limit(5)).count() == 5
+
+
+def test_the_forest_holds_no_constant_places(spark, data_dir, tmp_path):
+    path = str(tmp_path / "model")
+    payment_rejection_model(ClaimsTables.from_feeds(spark, f"{data_dir}/sf0.001"), path)
+    *_, forest = PipelineModel.load(path).stages
+    assert forest.numFeatures < 128
