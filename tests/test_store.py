@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow.functions.dates import with_parsed_dates
+from claimflow.functions.text import with_packed_keys, with_readable_keys
 from claimflow.plans.load import json_object
 from claimflow.store import TableStore
 
@@ -37,3 +38,11 @@ def test_dates_and_documents_are_read_whole(spark):
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     got = rows.select("i", json_object("body").isNotNull().alias("ok")).orderBy("i").collect()
     assert [r.ok for r in got] == [True, True] + [False] * 7
+
+
+def test_packed_keys_are_short_and_come_back_as_they_were(spark):
+    keys = ["0a1b2c3d-0000-4000-8000-00000000000f", "fedcba98-7654-3210-fedc-ba9876543210", "sixteen letters!", "", None]
+    table = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "claim_id string, n int")
+    packed = with_packed_keys(table)
+    assert [len(r.claim_id) for r in packed.orderBy("n").take(2)] == [16, 16]
+    assert [r.claim_id for r in with_readable_keys(packed).orderBy("n").collect()] == keys
