@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from claimflow.llm import jobs
+from claimflow.llm import jobs, packing
 from claimflow.llm.packing import document_pieces, fill_sequences, packed_sequences, place_pieces
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -34,6 +34,18 @@ def test_pieces_hold_the_ids_of_the_library(docs):
     assert sorted(found.values()) == expected
 
 
+def test_words_of_recent_texts_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 40)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    learnt, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learnt.extend(words), learn(words)))
+    for i in range(30):
+        encoder.encode([f"usual words of every text {i}{'x' * k}" for k in range(15)])
+        assert len(encoder._known) + len(encoder._earlier) <= 80
+    assert learnt.count("usual") == 1 and len(learnt) == 5 + 30 * 15
+
+
 def test_sequences_are_full_gapless_and_hold_every_piece(docs):
     pieces = document_pieces(docs, TOKENIZER, capacity=1000)
     places = place_pieces(pieces, capacity=1000)
