@@ -46,6 +46,16 @@ def test_words_of_recent_texts_are_not_encoded_again(monkeypatch):
     assert learnt.count("usual") == 1 and len(learnt) == 5 + 30 * 15
 
 
+def test_words_of_letters_are_not_split_into_parts(monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    split, learn = [], encoder._learn_common
+    monkeypatch.setattr(encoder, "_learn_common", lambda words, normalized: split.extend(words) or learn(words, normalized))
+    text = "Plain WORDS größer Ωμέγα don't end, here 12 x1 çà"
+    assert encoder.encode([text])[0].tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert sorted(split) == ["12", "don't", "end,", "x1"]
+
+
 def test_sequences_are_full_gapless_and_hold_every_piece(docs):
     pieces = document_pieces(docs, TOKENIZER, capacity=1000)
     places = place_pieces(pieces, capacity=1000)
